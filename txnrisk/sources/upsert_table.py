@@ -1,0 +1,66 @@
+"""A keyed Parquet table that takes its changes in numbered batches."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txnrisk.runtime import small_frame
+from txnrisk.sources import files
+from txnrisk.sources.output import OutputFolder
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """Each batch writes only the rows it changes, to a folder of its own; readers keep one row per key.
+
+    Writing a batch again replaces that folder, so a replay changes nothing. Every `snapshot_every`-th batch
+    holds the whole table instead, which bounds what a reader has to merge; folders before the latest
+    snapshot may be archived. Among the rows of a key, the first by `precedence` wins.
+    """
+
+    folder: OutputFolder
+    schema: str
+    keys: Sequence[str]
+    precedence: Sequence[str] = ("batch_no desc",)
+    snapshot_every: int = 50
+
+    def upsert(self, batch_no: int, changes: DataFrame) -> None:
+        """Store the new and changed rows of one batch."""
+        rows = changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        if batch_no % self.snapshot_every == 0:
+            rows = self._winners(self._stored(before=batch_no).unionByName(rows))
+        self.folder.write_table(self._name(batch_no), rows)
+        self.folder.write_text(f"committed/{batch_no}", "")
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those as they stood `before` a batch.
+
+        `matching` holds values of some key columns; only rows with these values are merged and returned.
+        """
+        stored = self._stored(before)
+        if matching is not None:
+            stored = stored.join(matching, matching.columns, "left_semi").select(*stored.columns)
+        return self._winners(stored).drop("batch_no")
+
+    def batch_numbers(self) -> list[int]:
+        """The batches that were written completely, in order."""
+        return sorted(map(int, files.list_names(self.folder.spark, f"{self.folder.path}/committed")))
+
+    def _stored(self, before: int | None) -> DataFrame:
+        batches = [number for number in self.batch_numbers() if before is None or number < before]
+        snapshot = max((number for number in batches if number % self.snapshot_every == 0), default=0)
+        paths = [f"{self.folder.path}/{self._name(number)}" for number in batches if number >= snapshot]
+        spark, schema = self.folder.spark, f"{self.schema}, batch_no bigint"
+        return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        window = f"partition by {', '.join(self.keys)} order by {', '.join(self.precedence)}"
+        return rows.selectExpr("*", f"row_number() over ({window}) as _place").where("_place = 1").drop("_place")
+
+    @staticmethod
+    def _name(batch_no: int) -> str:
+        return f"batch-{batch_no:09d}"
