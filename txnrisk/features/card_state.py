@@ -9,8 +9,8 @@ from txnrisk.functions.measures import Spread
 from txnrisk.functions.sql import named
 from txnrisk.runtime import materialize
 from txnrisk.schema import CARD
+from txnrisk.sources.batch_tables import UpsertTable
 from txnrisk.sources.output import OutputFolder
-from txnrisk.sources.upsert_table import UpsertTable
 
 _SUMMARIES = (
     f"{CARD} string, n_txn bigint, last_authtimestamp timestamp, card_unique_merchants bigint, "

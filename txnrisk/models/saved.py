@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +12,10 @@ from txnrisk.functions.sql import literal
 from txnrisk.models.logistic import LinearModel
 from txnrisk.models.scoring import Classifier, score
 from txnrisk.models.stacking import Stack
-from txnrisk.models.trees import TreeEnsemble
+from txnrisk.models.trees import TreeEnsemble, node_table
 from txnrisk.operators.calibration import TOLERANCE, IsotonicMap
 from txnrisk.operators.metrics import ALERT_SCORE
 from txnrisk.operators.preprocessing import Preprocessor
-from txnrisk.runtime import small_frame
 from txnrisk.schema import TREE_NODES
 from txnrisk.sources.output import OutputFolder
 
@@ -58,11 +56,11 @@ class FraudModel:
 
     def save(self, folder: OutputFolder) -> None:
         """Write `model.json` and the node table `trees`; no pickled code is involved."""
-        trees: list[pa.Table] = []
+        trees: dict[str, TreeEnsemble] = {}
 
         def describe(name: str, classifier: Classifier) -> dict:
             if isinstance(classifier, TreeEnsemble):
-                trees.append(classifier.to_table(name, self.preprocessor.slot_names))
+                trees[name] = classifier
                 return {"kind": "trees", "model_name": name, "averaged": classifier.averaged}
             if isinstance(classifier, Stack):
                 bases = {base: describe(base, model) for base, model in classifier.bases.items()}
@@ -76,10 +74,8 @@ class FraudModel:
             "preprocessor": self.preprocessor.to_json(),
             "classifier": describe(self.notes.get("model", "model"), self.classifier),
         }
-        spark = folder.spark
-        nodes = spark.createDataFrame(pa.concat_tables(trees)) if trees else small_frame(spark, [], TREE_NODES)
         with folder.replacing():
-            folder.write_table("trees", nodes)
+            folder.write_table("trees", node_table(folder.spark, trees, self.preprocessor.slot_names))
             folder.write_json("model.json", document)
 
     @classmethod

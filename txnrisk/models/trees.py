@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.functions.sql import named, share
 from txnrisk.models.logistic import sigmoid
+from txnrisk.runtime import small_frame
+from txnrisk.schema import TREE_NODES
 
 # A full forest of 300 trees of depth 15 stays below this.
 MAX_NODES = 20_000_000
@@ -113,6 +115,12 @@ class TreeEnsemble:
         return at
 
 
+def node_table(spark: SparkSession, models: Mapping[str, TreeEnsemble], slot_names: Sequence[str]) -> DataFrame:
+    """The nodes of any number of named ensembles over the same slots."""
+    tables = [model.to_table(name, slot_names) for name, model in models.items()]
+    return spark.createDataFrame(pa.concat_tables(tables)) if tables else small_frame(spark, [], TREE_NODES)
+
+
 def top_features(nodes: DataFrame, limit: int = TOP_FEATURES) -> DataFrame:
     """Each model's most important features, by their share of the loss reduction of all its splits."""
     by_model = "partition by model_name"

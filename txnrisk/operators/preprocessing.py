@@ -129,6 +129,12 @@ class Preprocessor:
         with_numbers = cases.withColumn("_numbers", vector_of(list(self.numbers)))
         return with_numbers.selectExpr(*keep, f"concat({', '.join([standardised, *one_hot])}) as features")
 
+    def with_original_units(self, cases: DataFrame, *keep: str) -> DataFrame:
+        """Like `transform`, with a second vector, `shown`, in which the numbers are neither filled nor scaled."""
+        one_hot = f"slice(features, {len(self.numbers) + 1}, size(features))"
+        vectors = self.transform(cases, *keep, "_numbers")
+        return vectors.selectExpr(*keep, "features", f"concat(_numbers, {one_hot}) as shown")
+
     def to_json(self) -> dict:
         """A document from which `from_json` restores the preprocessing exactly."""
         numbers = {name: scaling._asdict() for name, scaling in self.numbers.items()}

@@ -1 +1,5 @@
-"""Jobs."""
+"""The jobs. Each takes a session and a data folder and returns a DataFrame.
+
+Jobs that also write tables, models or reports take an `out_dir`; without one they use a new folder under
+`spark.checkpoint.dir`. The `*_sql` modules state the same results in plain SQL, as an independent check.
+"""

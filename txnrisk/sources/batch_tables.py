@@ -1,4 +1,4 @@
-"""A keyed Parquet table that takes its changes in numbered batches."""
+"""Parquet tables that grow in numbered batches, so that repeating a batch after a stop changes nothing."""
 
 from __future__ import annotations
 
@@ -6,20 +6,42 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnrisk.runtime import small_frame
 from txnrisk.sources import files
 from txnrisk.sources.output import OutputFolder
 
 
+@dataclass(frozen=True)
+class AppendTable:
+    """Each batch has a folder of its own, which readers see only once it is complete."""
+
+    folder: OutputFolder
+    schema: str
+
+    def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Write one batch, replacing an earlier attempt at it, and return it as read back."""
+        written = self.folder.write_table(f"batch-{batch_no:09d}", rows)
+        self.folder.write_text(f"committed/{batch_no}", "")
+        return written
+
+    def batch_numbers(self) -> list[int]:
+        """The complete batches, in order."""
+        return sorted(map(int, files.list_names(self.folder.spark, f"{self.folder.path}/committed")))
+
+    def read(self, batch_numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all complete batches, or of the given ones."""
+        numbers = self.batch_numbers() if batch_numbers is None else batch_numbers
+        spark, paths = self.folder.spark, [f"{self.folder.path}/batch-{number:09d}" for number in numbers]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(spark, [], self.schema)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
-    """Each batch writes only the rows it changes, to a folder of its own; readers keep one row per key.
+    """A keyed table. A batch appends only the rows it changes; readers keep each key's first row by `precedence`.
 
-    Writing a batch again replaces that folder, so a replay changes nothing. Every `snapshot_every`-th batch
-    holds the whole table instead, which bounds what a reader has to merge; folders before the latest
-    snapshot may be archived. Among the rows of a key, the first by `precedence` wins.
+    Every `snapshot_every`-th batch holds the whole table instead, which bounds what a reader has to merge.
+    Batches before the latest snapshot may be archived.
     """
 
     folder: OutputFolder
@@ -30,11 +52,10 @@ class UpsertTable:
 
     def upsert(self, batch_no: int, changes: DataFrame) -> None:
         """Store the new and changed rows of one batch."""
-        rows = changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        if batch_no % self.snapshot_every == 0:
+        rows = changes.selectExpr("*", f"{batch_no}L as batch_no")
+        if batch_no > 0 and batch_no % self.snapshot_every == 0:
             rows = self._winners(self._stored(before=batch_no).unionByName(rows))
-        self.folder.write_table(self._name(batch_no), rows)
-        self.folder.write_text(f"committed/{batch_no}", "")
+        self._log.append(batch_no, rows)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they stood `before` a batch.
@@ -46,21 +67,15 @@ class UpsertTable:
             stored = stored.join(matching, matching.columns, "left_semi").select(*stored.columns)
         return self._winners(stored).drop("batch_no")
 
-    def batch_numbers(self) -> list[int]:
-        """The batches that were written completely, in order."""
-        return sorted(map(int, files.list_names(self.folder.spark, f"{self.folder.path}/committed")))
+    @property
+    def _log(self) -> AppendTable:
+        return AppendTable(self.folder, f"{self.schema}, batch_no bigint")
 
     def _stored(self, before: int | None) -> DataFrame:
-        batches = [number for number in self.batch_numbers() if before is None or number < before]
+        batches = [number for number in self._log.batch_numbers() if before is None or number < before]
         snapshot = max((number for number in batches if number % self.snapshot_every == 0), default=0)
-        paths = [f"{self.folder.path}/{self._name(number)}" for number in batches if number >= snapshot]
-        spark, schema = self.folder.spark, f"{self.schema}, batch_no bigint"
-        return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
+        return self._log.read([number for number in batches if number >= snapshot])
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         window = f"partition by {', '.join(self.keys)} order by {', '.join(self.precedence)}"
         return rows.selectExpr("*", f"row_number() over ({window}) as _place").where("_place = 1").drop("_place")
-
-    @staticmethod
-    def _name(batch_no: int) -> str:
-        return f"batch-{batch_no:09d}"
