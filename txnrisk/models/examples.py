@@ -22,7 +22,7 @@ from txnrisk.runtime import materialize, ship_package
 # Partitions hold about this many rows at most; small sets are still spread over a few tasks.
 PARTITION_ROWS = 250_000
 _SMALL_PARTITION_ROWS = 500
-_SMALL_SET_PARTITIONS = 4
+_SMALL_SET_PARTITIONS = 8
 
 _REDUCE_FAN_IN = 32
 
