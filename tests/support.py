@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -73,3 +75,39 @@ def records(rows: DataFrame, *order: str) -> list[dict]:
 def column(rows: DataFrame, name: str, *order: str) -> list:
     """One column's values, sorted by the given columns."""
     return [row[name] for row in records(rows, *order)]
+
+
+def stored(data_dir: str, name: str) -> list[dict]:
+    """The rows of a table in a data folder."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def labelled_cases(data_dir: str, split_name: str) -> list[dict]:
+    """The labelled cases of one split, in time order."""
+    cases = [case for case in stored(data_dir, "feature_rows") if case["split_name"] == split_name]
+    return in_time_order([case for case in cases if case["is_fraud"] is not None])
+
+
+def in_time_order(cases: list[dict]) -> list[dict]:
+    """Cases by booking time, those without one last, and then by id."""
+    return sorted(cases, key=lambda case: (case["booked_at"] is None, case["booked_at"] or 0, case["case_id"]))
+
+
+def values(rows: list[dict], name: str) -> list:
+    """One field of each row."""
+    return [row[name] for row in rows]
+
+
+def csv_rows(folder: str | Path) -> list[dict]:
+    """The rows of a written CSV folder, in file order."""
+    rows = []
+    for part in sorted(Path(folder).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as it was finally run."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
