@@ -38,8 +38,8 @@ def operating_threshold(scores, labels) -> float:
 def isotonic(scores, labels, at) -> np.ndarray:
     """The isotonic fit by its max-min formula, interpolated at other scores."""
     scores, labels = np.asarray(scores), np.asarray(labels)
-    knots = np.unique(scores)
-    rows, frauds = (np.r_[0, np.cumsum([values[scores == knot].sum() for knot in knots])] for values in (labels * 0 + 1, labels))
+    knots, places = np.unique(scores, return_inverse=True)
+    rows, frauds = np.r_[0, np.bincount(places).cumsum()], np.r_[0, np.bincount(places, labels).cumsum()]
     fitted = [
         max(((frauds[no + 1 :] - frauds[start]) / (rows[no + 1 :] - rows[start])).min() for start in range(no + 1))
         for no in range(len(knots))
@@ -49,10 +49,14 @@ def isotonic(scores, labels, at) -> np.ndarray:
 
 def design_vectors(fitted: list[dict], cases: list[dict], numbers, categories) -> np.ndarray:
     """Median-filled, standardised numbers and one-hot categories, as fitted on some of the cases."""
+
+    def filled(rows: list[dict], name: str, median: float) -> np.ndarray:
+        return np.array([median if is_missing(case[name]) else case[name] for case in rows])
+
     columns = []
     for name in numbers:
         if present := [case[name] for case in fitted if not is_missing(case[name])]:
-            own, every = (np.array([np.median(present) if is_missing(case[name]) else case[name] for case in rows]) for rows in (fitted, cases))
+            own, every = filled(fitted, name, np.median(present)), filled(cases, name, np.median(present))
             columns.append((every - own.mean()) / (own.std() if len(set(own)) > 1 else 1))
     for name in categories:
         for level in sorted({case[name] or "missing" for case in fitted}):
@@ -67,7 +71,8 @@ def balanced_logistic(vectors: np.ndarray, labels, at: np.ndarray) -> np.ndarray
     ridge = np.diag([1.0] * vectors.shape[1] + [0.0])
     bound, parameters = np.linalg.inv(inputs.T * weights / 4 @ inputs + ridge), np.zeros(len(ridge))
     for _ in range(20_000):
-        parameters -= bound @ (weights * (1 / (1 + np.exp(-inputs @ parameters)) - labels) @ inputs + ridge @ parameters)
+        errors = 1 / (1 + np.exp(-inputs @ parameters)) - labels
+        parameters -= bound @ (weights * errors @ inputs + ridge @ parameters)
     return 1 / (1 + np.exp(-at @ parameters[:-1] - parameters[-1]))
 
 
@@ -92,7 +97,8 @@ def shapley_values(nodes: list[dict], case: dict) -> tuple[float, dict[str, floa
         if node["feature"] not in known:
             return sum(child["n_samples"] * expected(child, known) for child in (left, right)) / node["n_samples"]
         value = case[node["feature"]]
-        return expected(left if (node["missing_left"] if is_missing(value) else value <= node["threshold"]) else right, known)
+        goes_left = node["missing_left"] if is_missing(value) else value <= node["threshold"]
+        return expected(left if goes_left else right, known)
 
     def worth(known) -> float:
         return sum(expected(node, set(known)) for node in nodes if node["node_no"] == 0)
@@ -118,8 +124,9 @@ def flagged(conditions: list[dict], cases: list[dict]) -> set[int]:
 
 def shortlist(fired: dict[int, set[int]], frauds: set[int]) -> list[int]:
     """The firing rules by falling precision, without those that overlap a kept one by 90%."""
+    precision = {rule_id: Fraction(len(cases & frauds), len(cases)) for rule_id, cases in fired.items() if cases}
     kept = []
-    for rule_id in sorted(filter(fired.get, fired), key=lambda no: (-Fraction(len(fired[no] & frauds), len(fired[no])), no)):
+    for rule_id in sorted(precision, key=lambda no: (-precision[no], no)):
         if all(10 * len(fired[rule_id] & fired[other]) < 9 * len(fired[rule_id] | fired[other]) for other in kept):
             kept.append(rule_id)
     return kept

@@ -26,6 +26,7 @@ QUICK_LEARNERS = {
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.UTC)
 
+_COUNTRIES = ("cardcountry", "billing_country", "geoip_country_code")
 _TIME = pa.timestamp("us", "UTC")
 _CONDITIONS = pa.list_(pa.struct({"feature": pa.string(), "op": pa.string(), "threshold": pa.float64()}))
 _HOLDOUT = {"row_id": pa.int64(), **dict.fromkeys(schema.MESSAGE_COLUMNS, pa.string())}
@@ -90,21 +91,24 @@ def random_messages(n: int, seed: int, days: range) -> list[dict]:
         return f"{prefix}{0 if rng.random() < 1 / 3 else rng.randrange(n_values)}"
 
     def soiled(text: str) -> str | None:
-        return rng.choices([text, text.upper(), f"\u3000{text}\t", f" {text}\xa0", " N/A", "", None], [30, 2, 1, 1, 1, 1, 2])[0]
+        forms = [text, text.upper(), f"\u3000{text}\t", f" {text}\xa0", " N/A", "", None]
+        return rng.choices(forms, [30, 2, 1, 1, 1, 1, 2])[0]
 
     rows = []
     for no in range(n):
         is_fraud = rng.random() < 0.15
-        when = time_text(days=days[-8]) if rng.random() < 1 / 3 else time_text(days=rng.choice(days), hours=rng.choice([0, 0, 13]))
+        day, hour = (days[-8], 0) if rng.random() < 1 / 3 else (rng.choice(days), rng.choice([0, 0, 13]))
+        when = time_text(days=day, hours=hour)
+        odd_times = [f"{when}.5+02:00", "1969-12-31T23:30:00Z", "2024-02-30 10:00:00"]
         amount = rng.choice([0, -5.25, 9.99, 9.99, round(rng.uniform(1, 200), 2), round(rng.uniform(1, 200), 2)])
         values = {
             **{name: rng.choice(["a", "a", "a", "b", f"rare{no}"]) for name in schema.CATEGORY_FEATURES},
             **{name: rng.choice(["True", "False", "False", "yes"]) for name in schema.FLAG_COLUMNS},
-            **{name: rng.choice(["SE", "SE", "NO", "NA"]) for name in ("cardcountry", "billing_country", "geoip_country_code")},
+            **{name: rng.choice(["SE", "SE", "NO", "NA"]) for name in _COUNTRIES},
             "transactionid": rng.choice([f"TX{no}", f"TX{no}", f'T"X,{no}', f"TX{rng.randrange(n)}"]),
             "transactiontype": rng.choice(["auth", "capture", "auth_capture", "refund", "void"]),
             "txntimestamp": when,
-            "authtimestamp": rng.choice([when] * 12 + [f"{when}.5+02:00", "1969-12-31T23:30:00Z", "2024-02-30 10:00:00"]),
+            "authtimestamp": rng.choice([when] * 12 + odd_times),
             "saltedhash": skewed("card", n // 12),
             "merchant": skewed("Магазин ", 12 + seed),
             "issuingbank": skewed("bank, ", 5 + seed),
@@ -126,15 +130,17 @@ TELLING_FEATURES = ("euramount", "card_txn_1d", "cvvused", "merchant_te")
 def random_cases(n: int, seed: int = 5) -> list[dict]:
     """Cases with ties, nulls, NaN, a constant and an empty feature. Frauds stand out in `TELLING_FEATURES`."""
     rng = random.Random(seed)
+
+    def draw(name: str, shift: int) -> float:
+        if name in schema.FLAG_FEATURES:
+            return float(rng.random() < 0.3 + 0.4 * shift)
+        return round(rng.gauss(2 * shift, 1), 1)
+
     rows = []
     for no in range(n):
         split_name = "train" if no < 0.6 * n else "val" if no < 0.9 * n else "test"
         is_fraud = int(rng.random() < 0.15)
-        numbers = {
-            name: float(rng.random() < 0.3 + 0.4 * shift) if name in schema.FLAG_FEATURES else round(rng.gauss(2 * shift, 1), 1)
-            for name in schema.NUMERIC_FEATURES
-            for shift in [is_fraud * (name in TELLING_FEATURES)]
-        }
+        numbers = {name: draw(name, is_fraud * (name in TELLING_FEATURES)) for name in schema.NUMERIC_FEATURES}
         levels = ["a", "a", "Z", "é", "it's", None, "new" if split_name != "train" else "a"]
         rows.append(
             {
@@ -162,7 +168,8 @@ def random_scores(cases: list[dict], seed: int = 6) -> list[dict]:
         scores["only_frauds" if case["is_fraud"] else "only_legit"] = round(rng.random(), 2)
         for name, value in scores.items():
             score = rng.choices([value, None, math.nan, -1.0], [60, 1, 1, 1])[0]
-            rows += [{**{key: case[key] for key in _CASE}, "model_name": name, "score": score}] * rng.choice([1] * 9 + [0, 3])
+            n_copies = rng.choice([1] * 9 + [0, 3])
+            rows += [{**{key: case[key] for key in _CASE}, "model_name": name, "score": score}] * n_copies
     rng.shuffle(rows)
     return rows
 
@@ -184,11 +191,11 @@ def random_rules(seed: int = 7) -> list[dict]:
         rule(6, ("hour_cos", "<=", 5.0)),
         rule(7, ("EURAMOUNT", ">", 1e9), ("cvvused", "<=", 0.5)),
     ]
-    features = (*TELLING_FEATURES, "amount_ratio")
-    return special + [
-        rule(no, *[(rng.choice(features), rng.choice([">", ">", "<="]), rng.randrange(25) / 10) for _ in range(no % 3 + 1)])
-        for no in range(10, 50)
-    ]
+
+    def condition() -> tuple[str, str, float]:
+        return rng.choice((*TELLING_FEATURES, "amount_ratio")), rng.choice([">", ">", "<="]), rng.randrange(25) / 10
+
+    return special + [rule(no, *[condition() for _ in range(no % 3 + 1)]) for no in range(10, 50)]
 
 
 def random_trees(seed: int = 8) -> list[dict]:
@@ -215,11 +222,12 @@ def random_trees(seed: int = 8) -> list[dict]:
 
 def catalog_rows() -> list[dict]:
     """The catalog of all features; only the amount has a display name."""
+    kinds = {**dict.fromkeys(schema.FLAG_FEATURES, "flag"), **dict.fromkeys(schema.CATEGORY_FEATURES, "category")}
     return [
         {
             "feature": name,
             "feature_no": no,
-            "feature_kind": "category" if name in schema.CATEGORY_FEATURES else "flag" if name in schema.FLAG_FEATURES else "number",
+            "feature_kind": kinds.get(name, "number"),
             "display_name": "Amount (€)" if name == "euramount" else None,
         }
         for no, name in enumerate((*schema.NUMERIC_FEATURES, *schema.CATEGORY_FEATURES))
@@ -228,21 +236,22 @@ def catalog_rows() -> list[dict]:
 
 def export_lines(**files: list[bytes | None]) -> list[dict]:
     """The lines of export files, numbered from 1; None stands for a line that was lost."""
-    lines = [(name, no, line) for name, content in files.items() for no, line in enumerate(content, 1) if line is not None]
+    lines = [(name, no, line) for name, content in files.items() for no, line in enumerate(content, start=1)]
     return [
         {"line_id": line_id, "file_name": name, "line_no": no, "line_bytes": line}
         for line_id, (name, no, line) in enumerate(lines, start=1)
+        if line is not None
     ]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
     """All input tables."""
     cases = random_cases(400)
-    header = ",".join(schema.MESSAGE_COLUMNS).encode()
+    full, other = ",".join(schema.MESSAGE_COLUMNS).encode(), b"\xef\xbb\xbfMerchant,tip,tip,cb_fraudflag"
     return {
         "txn_train": random_messages(600, seed=1, days=range(45)),
         "txn_holdout": random_messages(150, seed=2, days=range(35, 60)),
-        "export_lines": export_lines(full=[header], other=[b"\xef\xbb\xbfMerchant,tip,tip,cb_fraudflag"], lost=[None, b"x"]),
+        "export_lines": export_lines(full=[full], other=[other], lost=[None, b"x"]),
         "feature_rows": cases,
         "model_scores": random_scores(cases),
         "candidate_rules": random_rules(),

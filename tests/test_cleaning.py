@@ -9,6 +9,7 @@ from tests.support import column, csv_rows, executed_plan, records, sql_engine
 from txnrisk.operators.cleaning import clean_holdout, clean_training
 from txnrisk.plans import cleaning
 from txnrisk.plans.cleaning_sql import EXACT_CARDINALITIES
+from txnrisk.sources import tables
 
 NOON = dt.datetime(2024, 2, 29, 12, tzinfo=dt.UTC)
 
@@ -60,7 +61,7 @@ def test_cleaning_names_the_column_that_it_lacks(spark, name):
 
 
 def test_a_shared_id_is_reduced_before_the_shuffle_and_unused_columns_are_not_read(spark, awkward_data):
-    plan = executed_plan(cleaning.clean_training(spark.read.parquet(f"{awkward_data}/txn_train.parquet")).select("label"))
+    plan = executed_plan(clean_training(tables.training_messages(spark, awkward_data)).select("label"))
     assert plan.count("Exchange") == 1
     assert "WindowGroupLimit" in plan.split("Exchange")[1]
     assert "merchant" not in plan

@@ -33,8 +33,8 @@ def test_contributions_of_deep_models_add_up(spark, small_data, model_name):
     vectors = np.array(values(records(model.vectors(tables.cases(spark, small_data))), "features"), dtype=float)
     explainer = shapley.TreeExplainer(model.trees, model.features)
     totals = explainer(vectors).sum(axis=1) + explainer.base_value
-    expected = model.trees.probabilities(vectors)
-    np.testing.assert_allclose(totals, expected if model.trees.averaged else np.log(expected / (1 - expected)), atol=1e-9)
+    chances = model.trees.probabilities(vectors)
+    np.testing.assert_allclose(totals, chances if model.trees.averaged else np.log(chances / (1 - chances)), atol=1e-9)
 
 
 def test_importance_is_the_mean_absolute_contribution(spark, awkward_data, enumerated):

@@ -10,10 +10,10 @@ from tests.support import assert_same_rows, column, executed_plan, records
 from txnrisk.features import card_history, cards, categories
 from txnrisk.features.card_history import with_card_history
 from txnrisk.features.card_state import CardState
+from txnrisk.features.history import split_history
 from txnrisk.features.lookups import fit_lookups, load_lookups
 from txnrisk.features.tables import scoring_features, training_features
 from txnrisk.operators.cleaning import clean_holdout, clean_training
-from txnrisk.plans.features import split_history
 from txnrisk.runtime import materialize
 from txnrisk.schema import CATEGORY_FEATURES
 from txnrisk.sources import tables
@@ -21,8 +21,8 @@ from txnrisk.sources.output import OutputFolder
 
 
 def payment(card: str | None, amount: float | None = None, merchant: str | None = None, **offset: float) -> dict:
-    when = time_text(**offset) if offset else None
-    return {"saltedhash": card, "euramount": str(amount), "merchant": merchant, "authtimestamp": when, "txntimestamp": when}
+    times = dict.fromkeys(("authtimestamp", "txntimestamp"), time_text(**offset) if offset else None)
+    return {"saltedhash": card, "euramount": str(amount), "merchant": merchant, **times}
 
 
 def cleaned(spark, *payments: dict):
@@ -51,7 +51,8 @@ def test_velocity_includes_the_window_edge_and_breaks_ties_by_row(spark):
 
 def test_new_cards_and_merchants_get_defaults_and_never_see_each_other(spark, out):
     known = cleaned(spark, payment("a", 10, "m", days=5), payment("a", 30, "m", days=6), payment("b", 100, "n", days=6))
-    unseen = cleaned(spark, payment("z", 30, "x", days=7), payment("z", 30, "x", days=8), payment("a", 40, "m", days=5.5))
+    of_new_card = payment("z", 30, "x", days=7), payment("z", 30, "x", days=8)
+    unseen = cleaned(spark, *of_new_card, payment("a", 40, "m", days=5.5))
     _, new, late = records(scoring_features(unseen, fit_lookups(known, out)), "row_id")
     assert (new["card_txn_7d"], new["hours_since_last_txn"], new["card_merchant_first"]) == (0, None, 1)
     assert (new["card_avg_amount"], new["amount_ratio"], new["merchant_txn_count"]) == (60, 0.5, 1.5)
@@ -95,7 +96,8 @@ def test_a_half_replaced_store_is_refused(spark, out, monkeypatch):
 def test_long_level_lists_are_joined_with_the_same_result(history):
     frequent = categories.frequent_levels(categories.level_counts(history, CATEGORY_FEATURES))
     rows = history.select("row_id", *CATEGORY_FEATURES)
-    assert_same_rows(categories.bin_rare_levels(rows, frequent, max_inlined=2), categories.bin_rare_levels(rows, frequent))
+    joined = categories.bin_rare_levels(rows, frequent, max_inlined=2)
+    assert_same_rows(joined, categories.bin_rare_levels(rows, frequent))
 
 
 def test_ordinary_cards_are_shuffled_once_for_all_their_features(history):

@@ -98,7 +98,7 @@ def test_boosting_grows_the_trees_of_an_exhaustive_search(spark, limits):
 
 def test_any_number_of_blocks_gives_the_same_trees_even_if_caches_are_lost(spark, design, monkeypatch):
     examples = replace(design.train, rows=design.train.rows.repartition(3).checkpoint())
-    settings = replace(DEPTHWISE, n_rounds=6)
+    settings = replace(DEPTHWISE, n_rounds=8)
     with boosting.binned(examples) as data:
         expected = boosting.boost(data, settings, examples.fraud_scaled_weights)
     sum_arrays = boosting.sum_arrays
@@ -109,7 +109,8 @@ def test_any_number_of_blocks_gives_the_same_trees_even_if_caches_are_lost(spark
         return sum_arrays(parts)
 
     monkeypatch.setattr(boosting, "sum_arrays", sum_after_losing_caches)
-    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 2)
+    monkeypatch.setattr(boosting, "TREES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "UPDATES_PER_RESTART", 2)
     with boosting.binned(examples, block_rows=50) as data:
         assert data.blocks.getNumPartitions() == 3
         found = boosting.boost(data, settings, examples.fraud_scaled_weights)
@@ -161,7 +162,8 @@ def test_the_forest_respects_its_limits_and_ignores_storage_order(design):
 def test_a_reloaded_model_gives_the_same_predictions(spark, design, awkward_data, out):
     learners = {"a": Logistic(), "b": Forest(ForestSettings(n_trees=3)), "c": Boosted(replace(LEAFWISE, n_rounds=5))}
     stack = Stack({name: learner.fit(design.train) for name, learner in learners.items()}, LinearModel([1, 2, 3], -3))
-    model = FraudModel(design.preprocessor, stack, IsotonicMap([0.1, 0.9], [0.0, 0.6]), threshold=0.2, notes={"by": "é"})
+    calibration = IsotonicMap([0.1, 0.9], [0.0, 0.6])
+    model = FraudModel(design.preprocessor, stack, calibration, threshold=0.2, notes={"by": "é"})
     model.save(out)
     reloaded, cases = FraudModel.load(out), tables.cases(spark, awkward_data)
     assert reloaded.notes == model.notes

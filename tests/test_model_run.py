@@ -20,7 +20,7 @@ from txnrisk.sources import tables
 PLAIN = RunOptions(learners=QUICK_LEARNERS, unregularised=QUICK_LEARNERS["boost_leafwise"])
 REPORTS = (
     "quality_profile", "model_metrics", "class_report", "recall_summary", "feature_importance", "overfit_contrast",
-    "calibration_report", "fbeta_thresholds", "cost_analysis", "learning_curve", "test_predictions",
+    "calibration_report", "score_histogram", "fbeta_thresholds", "cost_analysis", "learning_curve", "test_predictions",
     "rules_summary", "rules_combined_coverage", "rules_greedy_coverage",
 )
 
@@ -51,7 +51,8 @@ def test_other_holdout_rows_and_chargeback_columns_influence_nothing(spark, awkw
     train = tables.training_messages(spark, awkward_data).drop(*CHARGEBACK_COLUMNS).repartition(3)
     expected = finished[1][::2]
     holdout = tables.holdout_messages(spark, awkward_data)
-    again = run_model(spark, train, holdout.where(holdout.row_id.isin(values(expected, "row_id"))), out.path, options=PLAIN)
+    half = holdout.where(holdout.row_id.isin(values(expected, "row_id")))
+    again = run_model(spark, train, half, out.path, options=PLAIN)
     assert_same_rows(again, pyarrow.Table.from_pylist(expected))
 
 

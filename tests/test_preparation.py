@@ -103,7 +103,8 @@ def test_synthetic_frauds_lie_between_neighbours_and_balance_the_classes(spark,
 
 def test_oversampling_ignores_partitioning_and_needs_a_minority_of_two(spark):
     def cases(n_fraud: int):
-        return spark.range(20).selectExpr("id as case_id", f"int(id < {n_fraud}) as is_fraud", "array(id / 2) as features")
+        label = f"int(id < {n_fraud}) as is_fraud"
+        return spark.range(20).selectExpr("id as case_id", label, "array(id / 2) as features")
 
     assert_same_rows(resampling.synthetic_frauds(cases(3)), resampling.synthetic_frauds(cases(3).repartition(3)))
     assert [resampling.synthetic_frauds(cases(n_fraud)).count() for n_fraud in (1, 10, 15)] == [0, 0, 0]
@@ -111,7 +112,8 @@ def test_oversampling_ignores_partitioning_and_needs_a_minority_of_two(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_undersampling_keeps_twenty_legitimate_cases_per_fraud(spark, medium_data, awkward_data, out):
-    found = Counter((row.is_fraud, row.is_kept) for row in preparation.random_undersample(spark, medium_data, out.path).collect())
+    drawn = preparation.random_undersample(spark, medium_data, out.path)
+    found = Counter((row.is_fraud, row.is_kept) for row in drawn.collect())
     assert (found[1, False], found[0, True]) == (0, 20 * found[1, True])
     assert spark.read.parquet(f"{out.path}/thinned_training_set").count() == 21 * found[1, True]
     assert preparation.random_undersample(spark, awkward_data, out.path).where("not is_kept").count() == 0

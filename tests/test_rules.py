@@ -15,16 +15,22 @@ from txnrisk.rules.surrogates import Node, Surrogate
 def judged(request) -> tuple[str, dict[int, set[int]], set[int]]:
     """A data folder, the validation cases that each of its rules flags, and the validation frauds."""
     data_dir = request.getfixturevalue(request.param)
-    val = labelled_cases(data_dir, "val")
-    fired = {rule["rule_id"]: brute_force.flagged(rule["conditions"], val) for rule in stored(data_dir, "candidate_rules")}
+    val, candidates = labelled_cases(data_dir, "val"), stored(data_dir, "candidate_rules")
+    fired = {rule["rule_id"]: brute_force.flagged(rule["conditions"], val) for rule in candidates}
     return data_dir, fired, {case["case_id"] for case in val if case["is_fraud"]}
 
 
+def challenger_scores(data_dir: str) -> dict[int, float]:
+    log = [row for row in stored(data_dir, "model_scores") if row["model_name"] == "challenger"]
+    return {row["case_id"]: row["score"] for row in log if row["score"] is not None and 0 <= row["score"] <= 1}
+
+
 def assert_coverage(rows: list[dict], ordered: list[int], fired: dict[int, set[int]], frauds: set[int]):
     assert values(rows, "rule_id") == ordered
     for n_rules, row in enumerate(rows, start=1):
         together = set().union(*(fired[rule_id] for rule_id in ordered[:n_rules]))
-        assert (row["n_rules"], row["n_flagged"], row["n_fraud_hit"]) == (n_rules, len(together), len(together & frauds))
+        assert row["n_rules"] == n_rules
+        assert (row["n_flagged"], row["n_fraud_hit"]) == (len(together), len(together & frauds))
         assert row["recall"] == pytest.approx(len(together & frauds) / len(frauds))
         assert len(row["last_rule"]) <= 80
 
@@ -40,8 +46,8 @@ def test_wording(spark, tmp_path):
         (): ["(no conditions)"] * 2,
     }
     candidates = [builders.rule(no, *rule) for no, rule in enumerate(expected)]
-    data_dir = builders.write_tables(tmp_path, {"candidate_rules": candidates, "feature_catalog": builders.catalog_rows()})
-    found = records(rules.rule_text(spark, data_dir), "rule_id")
+    tables = {"candidate_rules": candidates, "feature_catalog": builders.catalog_rows()}
+    found = records(rules.rule_text(spark, builders.write_tables(tmp_path, tables)), "rule_id")
     assert [[row["rule"], row["legacy_rule"]] for row in found] == list(expected.values())
 
 
@@ -57,7 +63,7 @@ def test_a_lift_of_exactly_the_minimum_passes(spark):
 def test_a_dropped_rule_drops_no_others(spark):
     cases = spark.range(200).selectExpr("int(id < 5) as is_fraud", "double(id + 1) as euramount")
     chain = {no: [("euramount", "<=", limit)] for no, limit in enumerate([90.0, 100.0, 110.0])}
-    assert hits.without_near_duplicates(hits.Hits.of(cases, chain), [0, 1, 2]) == [0, 2]
+    assert hits.shortlist(hits.Hits.of(cases, chain)) == [0, 2]
 
 
 def test_summary_report(spark, judged, out):
@@ -68,6 +74,12 @@ def test_summary_report(spark, judged, out):
     assert values(csv_rows(f"{out.path}/reports/rules_summary"), "rule") == values(found, "rule")
 
 
+def test_leaderboard(spark, judged):
+    data_dir, fired, frauds = judged
+    found = records(rules.rule_leaderboard(spark, data_dir, top_n=5), "rule_rank")
+    assert values(found, "rule_id") == brute_force.shortlist(fired, frauds)[:5]
+
+
 def test_combined_coverage(spark, judged, out):
     data_dir, fired, frauds = judged
     found = records(rules.rule_combined_coverage(spark, data_dir, out.path), "n_rules")
@@ -85,8 +97,7 @@ def test_rules_versus_model(spark, judged):
     data_dir, fired, frauds = judged
     by_rules = set().union(*(fired[rule_id] for rule_id in brute_force.greedy_cover(fired, frauds)))
     val = set(values(labelled_cases(data_dir, "val"), "case_id"))
-    log = [row for row in stored(data_dir, "model_scores") if row["model_name"] == "challenger" and row["case_id"] in val]
-    scores = {row["case_id"]: row["score"] for row in log if row["score"] is not None and 0 <= row["score"] <= 1}
+    scores = {case: score for case, score in challenger_scores(data_dir).items() if case in val}
     threshold = brute_force.operating_threshold(list(scores.values()), [int(case in frauds) for case in scores])
     cells = records(rules.rules_versus_model(spark, data_dir).where("model_name = 'challenger'"))
     assert len(cells) == 4
@@ -98,8 +109,7 @@ def test_rules_versus_model(spark, judged):
 
 def test_the_surrogate_counts_the_rows_that_reach_each_node(spark, medium_data, tmp_path):
     nodes = records(rules.surrogate_tree_fit(spark, medium_data, str(tmp_path)), "node_no")
-    log = [row for row in stored(medium_data, "model_scores") if row["model_name"] == "challenger"]
-    alerts = {row["case_id"]: row["score"] >= 0.5 for row in log if row["score"] is not None and 0 <= row["score"] <= 1}
+    alerts = {case: score >= 0.5 for case, score in challenger_scores(medium_data).items()}
     reaching = {0: [case for case in labelled_cases(medium_data, "train") if case["case_id"] in alerts]}
     recalled = [0, 0]
     for node in nodes:
@@ -135,10 +145,10 @@ def test_surrogates_learn_the_side_of_missing_values_and_obey_exclusions(spark):
 
 
 def test_shallower_trees_are_the_top_of_the_deepest(spark):
-    def node(no: int, left: int | None, threshold: float | None, predicted_class: int) -> Node:
+    def node(no: int, predicted_class: int, left: int | None = None, threshold: float | None = None) -> Node:
         return Node(no, left, left and left + 1, left and "a", threshold, False, 0, 0, predicted_class)
 
-    tree = [node(0, 1, 1.0, 1), node(1, None, None, 0), node(2, 3, 2.0, 1), node(3, None, None, 0), node(4, None, None, 1)]
+    tree = [node(0, 1, left=1, threshold=1.0), node(1, 0), node(2, 1, left=3, threshold=2.0), node(3, 0), node(4, 1)]
     candidates = mining.candidate_rules(spark, {("m", "true_label"): tree, ("n", "true_label"): tree}, depths=[1, 3])
     assert conditions.collect_rules(candidates) == {1: [("a", ">", 1.0)], 2: [("a", ">", 2.0)]}
     assert values(records(candidates, "rule_id"), "source") == ["surrogate_d1_true_label", "surrogate_d3_true_label"]

@@ -25,8 +25,8 @@ def quick_learners(monkeypatch):
 
 
 def logistic_scores(fitted: list[dict], scored: list[dict]) -> np.ndarray:
-    own, other = (brute_force.design_vectors(fitted, rows, NUMERIC_FEATURES, CATEGORY_FEATURES) for rows in (fitted, scored))
-    return brute_force.balanced_logistic(own, values(fitted, "is_fraud"), other)
+    vectors = brute_force.design_vectors(fitted, fitted + scored, NUMERIC_FEATURES, CATEGORY_FEATURES)
+    return brute_force.balanced_logistic(vectors[: len(fitted)], values(fitted, "is_fraud"), vectors[len(fitted) :])
 
 
 def logistic_precision(fitted: list[dict], scored: list[dict]) -> float:
@@ -63,7 +63,8 @@ def test_the_saved_best_model_earns_the_reported_quality(spark, awkward_data, ou
     model = FraudModel.load(out / "models" / "best_model")
     scored = records(model.score(labelled(tables.cases(spark, awkward_data), "val"), "is_fraud"))
     assert best["n_val"] == len(scored)
-    assert best["val_roc_auc"] == pytest.approx(brute_force.roc_auc(values(scored, "fraud_probability"), values(scored, "is_fraud")))
+    roc_auc = brute_force.roc_auc(values(scored, "fraud_probability"), values(scored, "is_fraud"))
+    assert best["val_roc_auc"] == pytest.approx(roc_auc)
     assert len(csv_rows(f"{out.path}/reports/recall_summary")) == 4 * 7
     assert spark.read.parquet(f"{out.path}/tables/model_scores").count() == 5 * (best["n_train"] + best["n_val"])
 
@@ -99,7 +100,8 @@ def test_time_folds_refit_everything(spark, awkward_data):
     assert [(row["n_fit"], row["n_test"]) for row in logistic] == [(len(fit), len(test)) for fit, test in folds]
     assert values(logistic, "avg_precision") == pytest.approx(expected)
     assert logistic[0]["std_avg_precision"] == pytest.approx(np.std(expected))
-    assert [row["mean_avg_precision"] for row in rows if row["is_best"]] == [max(values(rows, "mean_avg_precision"))] * 3
+    best_rows = [row for row in rows if row["is_best"]]
+    assert values(best_rows, "mean_avg_precision") == [max(values(rows, "mean_avg_precision"))] * 3
 
 
 def test_out_of_fold_scores_come_from_the_other_folds_alone(spark, awkward_data, out):

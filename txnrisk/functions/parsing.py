@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from txnrisk.functions.sql import literal, literals
+from txnrisk.functions.sql import array_of, literal
 from txnrisk.schema import FLAG_COLUMNS, NUMBER_COLUMNS
 
 # The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+ASCII_WHITE_SPACE = "\t\n\v\f\r "
+WHITE_SPACE = ASCII_WHITE_SPACE + (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
@@ -28,8 +29,9 @@ _ZONE = r"(?:z|[+-]\d\d:\d\d)"
 
 
 def stripped(text: str) -> str:
-    """The text without surrounding white space."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """The text without surrounding white space. Most text is ASCII, and the short list is much faster to search."""
+    is_ascii = f"octet_length({text}) = length({text})"
+    return f"btrim({text}, if({is_ascii}, {literal(ASCII_WHITE_SPACE)}, {literal(WHITE_SPACE)}))"
 
 
 def folded(text: str) -> str:
@@ -39,7 +41,8 @@ def folded(text: str) -> str:
 
 def without_null_words(folded_text: str) -> str:
     """Null where the folded text only says that there is no value."""
-    return f"if({folded_text} in ({literals(NULL_WORDS)}), null, {folded_text})"
+    is_short = f"octet_length({folded_text}) <= {max(map(len, NULL_WORDS))}"
+    return f"if({is_short} and array_contains({array_of(NULL_WORDS)}, {folded_text}), null, {folded_text})"
 
 
 def repaired_response_code(code: str) -> str:
@@ -50,7 +53,7 @@ def repaired_response_code(code: str) -> str:
 
 def stated_label(flag: str) -> str:
     """1 or 0 where the raw fraud flag says so, else null."""
-    return f"case when {stripped(flag)} in ('1', '1.0') then 1 when {stripped(flag)} in ('0', '0.0') then 0 end"
+    return f"try_element_at(map('0', 0, '1', 1, '0.0', 0, '1.0', 1), {stripped(flag)})"
 
 
 def as_flag(text: str) -> str:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
 
+WIDE_PROJECTION = 20
+
 _PLAIN_TEXT = re.compile(r"[\w /.:-]*", re.ASCII)
 
 
@@ -71,6 +73,18 @@ def edges_reached(value: str, edges: Sequence[str], _skipped: int = 0) -> str:
     return f"if({value} >= {edges[middle]}, {above}, {below})"
 
 
+def compiled_in_pieces(expressions: Iterable[str]) -> list[str]:
+    """The same values, in a form that makes Spark generate a wide projection as many small methods.
+
+    Whole-stage code generation puts a projection into one method, and the JVM only interprets methods above
+    8,000 bytes, at a fraction of the speed. One trivial lambda function is enough to opt a projection out of it.
+    """
+    expressions = list(expressions)
+    if len(expressions) >= WIDE_PROJECTION:
+        expressions[-1] = f"transform(array({expressions[-1]}), same -> same)[0]"
+    return expressions
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for `agg` or `select`, one per name and SQL expression."""
     return [F.expr(f"{expression} as `{name}`") for name, expression in expressions.items()]
@@ -78,4 +92,4 @@ def named(**expressions: str) -> list[Column]:
 
 def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns given as SQL expressions."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+    return rows.withColumns(dict(zip(expressions, map(F.expr, compiled_in_pieces(expressions.values())))))

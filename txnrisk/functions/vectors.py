@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txnrisk.runtime import ship_package
 
 
-def vector_of(columns: Sequence[str]) -> Column:
+def vector_of(columns: Iterable[str]) -> Column:
     """The columns as one `array<double>`."""
     return F.expr(f"cast(array({', '.join(f'`{name}`' for name in columns)}) as array<double>)")
 

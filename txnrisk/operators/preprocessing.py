@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.catalog import FeatureCatalog
 from txnrisk.functions.measures import Total
-from txnrisk.functions.sql import array_of, literal, named, without_nan
+from txnrisk.functions.sql import array_of, compiled_in_pieces, literal, named, with_columns, without_nan
 from txnrisk.functions.vectors import vector_of
 from txnrisk.operators.ranks import quantile_of_ranked, ranked_values
 from txnrisk.runtime import collect_bounded, concurrently
@@ -116,24 +115,22 @@ class Preprocessor:
 
     def transform(self, cases: DataFrame, *keep: str) -> DataFrame:
         """The columns in `keep` and the vector `features`. A level never seen in fitting gives only zeros."""
-        scalings = literal(json.dumps([scaling._asdict() for scaling in self.numbers.values()]))
-        standardised = (
-            f"zip_with(_numbers, from_json({scalings}, 'array<struct<median: double, mean: double, scale: double>>'), "
-            f"(x, s) -> (coalesce({without_nan('x')}, s.median) - s.mean) / s.scale)"
-        )
+        standardised = [
+            f"(coalesce({without_nan(f'`{name}`')}, {literal(median)}) - {literal(mean)}) / {literal(scale)}"
+            for name, (median, mean, scale) in self.numbers.items()
+        ]
         one_hot = [
-            f"transform({array_of(levels)}, level -> if(level = coalesce(`{name}`, '{MISSING_LEVEL}'), 1D, 0D))"
+            f"if(coalesce(`{name}`, '{MISSING_LEVEL}') = {literal(level)}, 1D, 0D)"
             for name, levels in self.levels.items()
-            if levels
+            for level in levels
         ]
-        with_numbers = cases.withColumn("_numbers", vector_of(list(self.numbers)))
-        return with_numbers.selectExpr(*keep, f"concat({', '.join([standardised, *one_hot])}) as features")
+        slots = ", ".join(compiled_in_pieces([*standardised, *one_hot]))
+        return cases.selectExpr(*keep, f"cast(array({slots}) as array<double>) as features")
 
     def with_original_units(self, cases: DataFrame, *keep: str) -> DataFrame:
         """Like `transform`, with a second vector, `shown`, in which the numbers are neither filled nor scaled."""
-        one_hot = f"slice(features, {len(self.numbers) + 1}, size(features))"
-        vectors = self.transform(cases, *keep, "_numbers")
-        return vectors.selectExpr(*keep, "features", f"concat(_numbers, {one_hot}) as shown")
+        vectors = self.transform(cases.withColumn("shown", vector_of(self.numbers)), *keep, "shown")
+        return with_columns(vectors, {"shown": f"concat(shown, slice(features, size(shown) + 1, size(features)))"})
 
     def to_json(self) -> dict:
         """A document from which `from_json` restores the preprocessing exactly."""

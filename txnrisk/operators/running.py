@@ -65,8 +65,9 @@ def running(
         )
     )
     keys = list(keys) or ["_everything"]
-    n_slices = max(slices.rdd.getNumPartitions(), 1)
-    result = scanned(slices.repartitionById(n_slices, "_slice"), ["_slice", *keys])
+    n_slices = slices.rdd.getNumPartitions()
+    # Hashing the slice numbers would put several slices into some tasks and none into others.
+    result = scanned(slices.repartitionById(max(n_slices, 2), "_slice"), ["_slice", *keys])
     if n_slices > 1:
         piece = F.struct("_slice", *keys)
         # Only a slice's first and last group can go on in another slice: at most two rows per slice.

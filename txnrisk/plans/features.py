@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.features import card_history, cards, categories
 from txnrisk.features.card_history import with_card_history
 from txnrisk.features.card_state import CardState
-from txnrisk.features.lookups import AMOUNT_CAP_QUANTILE, Lookups, fit_lookups
+from txnrisk.features.history import fit_on_all_history, split_history
+from txnrisk.features.lookups import AMOUNT_CAP_QUANTILE
 from txnrisk.features.tables import scoring_features, training_features
 from txnrisk.functions import row_features
 from txnrisk.functions.sql import named, with_columns
 from txnrisk.operators.cleaning import clean_holdout, clean_training
 from txnrisk.operators.ranks import exact_quantiles
-from txnrisk.operators.splits import split_by_time
 from txnrisk.runtime import concurrently, materialize
 from txnrisk.schema import CARD, CATEGORY_FEATURES, VELOCITY_DAYS
 from txnrisk.sources import tables
@@ -27,28 +25,6 @@ _AMOUNT_FEATURES = (
 )
 
 
-class SplitHistory(NamedTuple):
-    """All cleaned transactions, their two shares, and the lookups of the training share."""
-
-    cleaned: DataFrame
-    train: DataFrame
-    val: DataFrame
-    lookups: Lookups
-
-
-def split_history(messages: DataFrame, out: OutputFolder) -> SplitHistory:
-    """Clean and split first, and only then fit the lookups, so that they know nothing of validation rows."""
-    cleaned = (out / "tables").write_table("clean_train", clean_training(messages))
-    train, val = split_by_time(cleaned)
-    return SplitHistory(cleaned, train, val, fit_lookups(train, out / "models" / "lookups"))
-
-
-def fit_on_all_history(messages: DataFrame, out: OutputFolder) -> Lookups:
-    """Save the lookups of all labelled messages, for scoring with a model that is already chosen."""
-    cleaned = (out / "tables").write_table("clean_train", clean_training(messages))
-    return fit_lookups(cleaned, out / "models" / "lookups")
-
-
 def build_training_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the 47 features of the earliest 80% of transactions, and the lookups fitted on the same rows."""
     out = OutputFolder.for_job(spark, out_dir, "build_training_features")

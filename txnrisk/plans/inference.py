@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.features.history import fit_on_all_history
 from txnrisk.models import shapley
 from txnrisk.models.imported import BOOSTED, FOREST, ImportedModel
 from txnrisk.models.inference import predict_transactions, publish_predictions
@@ -11,7 +12,6 @@ from txnrisk.models.scoring import score
 from txnrisk.models.shapley import TreeExplainer
 from txnrisk.models.trees import top_features
 from txnrisk.operators.cleaning import clean_holdout
-from txnrisk.plans.features import fit_on_all_history
 from txnrisk.runtime import spread
 from txnrisk.sources import tables
 from txnrisk.sources.output import OutputFolder

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.features.history import split_history
 from txnrisk.features.tables import scoring_features, training_features
-from txnrisk.functions.sql import named
 from txnrisk.models.comparison import best_model
 from txnrisk.operators import metrics
-from txnrisk.operators.metrics import ALERT_SCORE, MAX_MODELS, VALID_SCORE
+from txnrisk.operators.metrics import ALERT_SCORE, MAX_MODELS
 from txnrisk.operators.splits import labelled
-from txnrisk.operators.thresholds import operating_thresholds
-from txnrisk.plans.features import split_history
 from txnrisk.rules import conditions, hits, mining, surrogates
 from txnrisk.rules.hits import SCORE_COLUMNS, Hits
 from txnrisk.rules.paths import with_paths
-from txnrisk.rules.review import RuleReview, shortlist
-from txnrisk.runtime import broadcast_if_small, collect_bounded, concurrently, materialize, small_frame
+from txnrisk.rules.review import RuleReview, agreement_with_models
+from txnrisk.runtime import collect_bounded, concurrently, materialize, small_frame
 from txnrisk.schema import NUMERIC_FEATURES
 from txnrisk.sources import tables
 from txnrisk.sources.output import OutputFolder
@@ -81,7 +79,8 @@ def rule_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate rule as a sentence, in the current wording and in that of older reports."""
-    rules, catalog = conditions.simplify(tables.candidate_rules(spark, data_dir)), tables.feature_catalog(spark, data_dir)
+    rules = conditions.simplify(tables.candidate_rules(spark, data_dir))
+    catalog = tables.feature_catalog(spark, data_dir)
     return rules.select(
         "rule_id",
         conditions.sentence(rules, catalog).alias("rule"),
@@ -115,6 +114,12 @@ def rule_summary_report(spark: SparkSession, data_dir: str, out_dir: str | None
     return _review(spark, data_dir).write_summary(out / "reports")
 
 
+def rule_leaderboard(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """The best distinct candidate rules by lift, with just the figures that deciding on a rule takes."""
+    leaders = _review(spark, data_dir).summary.where(f"rule_rank <= {top_n}")
+    return leaders.select("rule_rank", "rule_id", "rule", "precision", "recall", "lift", "n_flagged", "stability_score")
+
+
 def rule_combined_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write how much validation fraud the fifteen rules with the highest lift catch together."""
     out = OutputFolder.for_job(spark, out_dir, "rule_combined_coverage")
@@ -146,20 +151,7 @@ def rule_backtest_raw(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def rules_versus_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each model at its operating threshold: the cases flagged by it, by the greedy rule set, both or neither."""
-    cases, log, rules = _validation_cases(spark, data_dir), tables.score_log(spark, data_dir), _rules(spark, data_dir)
+    cases, rules = _validation_cases(spark, data_dir), _rules(spark, data_dir)
     rule_hits = Hits.of(cases, rules)
-    chosen = {rule_id: rules[rule_id] for rule_id in hits.greedy_cover(rule_hits, shortlist(rule_hits))}
-    levels = materialize(operating_thresholds(metrics.score_curve(metrics.usable_scores(log, "val"))))
-    counts = (
-        log.where(VALID_SCORE)
-        .select("case_id", "model_name", "score")
-        .join(conditions.fired_rules(cases, chosen, "case_id", "is_fraud"), "case_id")
-        .join(broadcast_if_small(levels, levels.count()), "model_name")
-        .selectExpr("case_id", "model_name", "is_fraud", "score >= threshold as by_model", "size(rule_ids) > 0 as by_rules")
-        .distinct()
-        .groupBy("model_name", "by_model", "by_rules")
-        .agg(*named(n_rows="count(*)", n_fraud="sum(is_fraud)"))
-    )
-    either = "explode(array(true, false))"
-    cells = levels.selectExpr("model_name", f"{either} as by_model").selectExpr("*", f"{either} as by_rules")
-    return cells.join(counts, cells.columns, "left").fillna(0)
+    chosen = {rule_id: rules[rule_id] for rule_id in hits.greedy_cover(rule_hits, hits.shortlist(rule_hits))}
+    return agreement_with_models(cases, chosen, tables.score_log(spark, data_dir))

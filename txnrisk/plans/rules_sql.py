@@ -48,7 +48,8 @@ FROM sized a JOIN sized b ON a.case_id = b.case_id AND a.rule_id < b.rule_id GRO
 RULE_STABILITY = f"""{_VALIDATION},
 placed AS (
     SELECT case_id, is_fraud, row_number() OVER (ORDER BY booked_at NULLS LAST, case_id) AS place,
-        count(*) OVER () // 3 AS third, CASE WHEN place <= third THEN 1 WHEN place <= 2 * third THEN 2 ELSE 3 END AS part
+        count(*) OVER () // 3 AS third,
+        CASE WHEN place <= third THEN 1 WHEN place <= 2 * third THEN 2 ELSE 3 END AS part
     FROM val),
 lifts AS (
     SELECT rule_id, part, avg(is_fraud) * n / nullif(frauds, 0) AS lift,

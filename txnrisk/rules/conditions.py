@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.catalog import FeatureCatalog
-from txnrisk.functions.sql import literal, named, without_nan
+from txnrisk.functions.sql import compiled_in_pieces, literal, named, with_columns, without_nan
 from txnrisk.runtime import collect_bounded, ship_package
 from txnrisk.schema import NUMERIC_FEATURES
 
@@ -29,7 +30,7 @@ SIMPLIFIED = f"""transform(
 
 def simplify(rules: DataFrame) -> DataFrame:
     """Reduce `conditions` to the tightest bounds, which fire on the same cases, and add `n_conditions`."""
-    return rules.withColumn("conditions", F.expr(SIMPLIFIED)).selectExpr("*", "bigint(size(conditions)) as n_conditions")
+    return with_columns(rules, {"conditions": SIMPLIFIED}).selectExpr("*", "bigint(size(conditions)) as n_conditions")
 
 
 def with_first_equal(rules: DataFrame) -> DataFrame:
@@ -90,16 +91,16 @@ def fired_rules(
         ]
         return " and ".join(bounds) or "true"
 
-    outcomes = ", ".join(f"if({test(conditions)}, {literal(rule_id)}, null)" for rule_id, conditions in rules.items())
+    no_rule = literal(next(number for number in count() if number not in rules))
+    outcomes = compiled_in_pieces(f"if({test(bounds)}, {literal(no)}, {no_rule})" for no, bounds in rules.items())
     values = cases.selectExpr(*keep, *[f"{without_nan(f'`{name}`')} as `{name}`" for name in known])
-    return values.selectExpr(
-        *values.columns[: len(keep)], f"cast(array_compact(array({outcomes})) as array<bigint>) as rule_ids"
-    )
+    rule_ids = f"array_remove(array({', '.join([no_rule, *outcomes])}), {no_rule}) as rule_ids"
+    return values.selectExpr(*values.columns[: len(keep)], rule_ids)
 
 
 def alerts(cases: DataFrame, rules: Mapping[int, list], *keep: str) -> DataFrame:
     """The `fired_rules` of the cases on which any rule fires, with their number `n_rules`."""
     fired = fired_rules(cases, rules, *keep)
     # A filter would be pushed below the projection and evaluate every rule a second time.
-    flagged = "explode(filter(array(rule_ids), ids -> size(ids) > 0)) as rule_ids"
+    flagged = "explode(if(size(rule_ids) > 0, array(rule_ids), null)) as rule_ids"
     return fired.selectExpr(*fired.columns[:-1], flagged).selectExpr("*", "size(rule_ids) as n_rules")

@@ -63,7 +63,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is small by design, and fail instead of truncating if it isn't."""
-    collected = rows.repartition(1).limit(limit + 1).collect()
+    collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return collected

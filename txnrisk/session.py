@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # The JVM doesn't compile longer methods, and stages over forty-odd columns easily exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs run many short, similar queries, so the cost of planning and compiling each one matters.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -13,7 +13,11 @@ from txnrisk.sources.output import OutputFolder
 from txnrisk.streaming.inbox import Inbox
 
 _DAY = ("rule_id", "booked_date")
-_COUNTERS = {"n_flagged": "count(*)", "n_labelled": "count_if(is_fraud in (0, 1))", "n_fraud_hit": "count_if(is_fraud = 1)"}
+_COUNTERS = {
+    "n_flagged": "count(*)",
+    "n_labelled": "count_if(is_fraud in (0, 1))",
+    "n_fraud_hit": "count_if(is_fraud = 1)",
+}
 
 
 def alert_table(out: OutputFolder) -> AppendTable:
@@ -34,7 +38,8 @@ def raise_rule_alerts(spark: SparkSession, inbox: Inbox, out_dir: str, rules: Da
     def record(batch: DataFrame, batch_no: int) -> None:
         flagged = alerts(batch, rule_set, "case_id", f"{utc_date('booked_at')} as booked_date", "is_fraud")
         dated = alert_table(out).append(batch_no, flagged).where("booked_date is not null")
-        added = materialize(dated.selectExpr("*", "explode(rule_ids) as rule_id").groupBy(*_DAY).agg(*named(**_COUNTERS)))
+        by_rule = dated.selectExpr("*", "explode(rule_ids) as rule_id")
+        added = materialize(by_rule.groupBy(*_DAY).agg(*named(**_COUNTERS)))
         so_far = daily.read(before=batch_no, matching=added.select(*_DAY))
         totals = named(**{name: f"sum({name})" for name in _COUNTERS})
         daily.upsert(batch_no, so_far.unionByName(added).groupBy(*_DAY).agg(*totals))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.features.lookups import Lookups
+from txnrisk.features.history import fit_on_all_history, lookup_store
+from txnrisk.features.lookups import Lookups, load_lookups
+from txnrisk.models.imported import BOOSTED, ImportedModel
 from txnrisk.models.inference import PREDICTIONS, Predictor, predict_transactions
 from txnrisk.operators.cleaning import typed_messages, with_safe_id
 from txnrisk.schema import HOLDOUT_MESSAGES
@@ -26,3 +28,16 @@ def score_messages(spark: SparkSession, inbox: Inbox, out_dir: str, lookups: Loo
 
     inbox.process(with_safe_id(typed_messages(inbox.read(spark, HOLDOUT_MESSAGES))), out, append)
     return table.read()
+
+
+def score_with_imported_model(
+    spark: SparkSession, inbox: Inbox, out_dir: str, history: DataFrame, nodes: DataFrame
+) -> DataFrame:
+    """Save the lookups of the labelled messages in `history`, then score with the boosted model in `nodes`.
+
+    A job that resumes keeps the lookups that it started with.
+    """
+    out = OutputFolder(spark, out_dir)
+    store = lookup_store(out)
+    lookups = load_lookups(store) if store.is_complete() else fit_on_all_history(history, out)
+    return score_messages(spark, inbox, out_dir, lookups, ImportedModel.load(nodes, BOOSTED, lookups.features))
