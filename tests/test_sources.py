@@ -16,7 +16,7 @@ from txnrisk.sources.messages import load_deliveries, read_csv_messages, read_me
 
 TRICKY_VALUES = [
     " padded ", "N/A", "null", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "two\r\nlines",
-    "carriage\rreturn", "\n", "#hash", "\t", "Ελληνικά 商店 💳", "　", "x" * 5_000,
+    "carriage\rreturn", "\n", "#hash", "\t", "Ελληνικά 商店 💳", "\u3000", "nul,\0", "x" * 5_000,
 ]
 
 

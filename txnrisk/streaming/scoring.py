@@ -24,7 +24,7 @@ def score_messages(spark: SparkSession, inbox: Inbox, out_dir: str, lookups: Loo
     table = AppendTable(out / "predictions", PREDICTIONS)
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        table.append(batch_no, predict_transactions(batch, lookups, model))
+        table.append(batch_no, predict_transactions(batch, lookups.narrowed_to(batch), model))
 
     inbox.process(with_safe_id(typed_messages(inbox.read(spark, HOLDOUT_MESSAGES))), out, append)
     return table.read()
