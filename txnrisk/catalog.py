@@ -8,10 +8,26 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 
 from txnrisk.runtime import collect_bounded
-from txnrisk.schema import CATEGORY_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES
+from txnrisk.schema import CATEGORY_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES, VELOCITY_DAYS
 
 MAX_FEATURES = 10_000
 
+# Wording for the features whose own names don't read well in a rule.
+DEFAULT_DISPLAY_NAMES = {
+    "euramount": "Amount in Euros",
+    "euramount_capped": "Amount in Euros, Capped",
+    "log_euramount": "Logarithm of Amount",
+    **{f"card_txn_{days}d": f"Card's {days}-Day Payments" for days in VELOCITY_DAYS},
+    "dayofweek": "Weekday from Monday",
+    "cvvused": "Card Code Entered",
+    "initialrecurring": "First of a Series",
+    "threedsused": "Holder Authenticated",
+    "cardholder_disposabledomain_boolean": "Temporary E-Mail Address",
+    "card_merchant_first": "Card New to Merchant",
+    "merchant_te": "Merchant's Fraud Rate",
+    "issuingbank_te": "Bank's Fraud Rate",
+}
+
 
 @dataclass(frozen=True)
 class FeatureCatalog:
@@ -20,7 +36,7 @@ class FeatureCatalog:
     numbers: tuple[str, ...] = NUMERIC_FEATURES
     categories: tuple[str, ...] = CATEGORY_FEATURES
     flags: tuple[str, ...] = FLAG_FEATURES
-    display_names: Mapping[str, str] = field(default_factory=dict)
+    display_names: Mapping[str, str] = field(default_factory=DEFAULT_DISPLAY_NAMES.copy)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> FeatureCatalog:

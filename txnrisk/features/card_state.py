@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from txnrisk.features import cards
 from txnrisk.functions.measures import Spread
 from txnrisk.functions.sql import named
-from txnrisk.runtime import materialize
+from txnrisk.runtime import broadcast_if_small, materialize
 from txnrisk.schema import CARD
 from txnrisk.sources.batch_tables import UpsertTable
 from txnrisk.sources.output import OutputFolder
@@ -45,13 +45,13 @@ class CardState:
         delivery = materialize(
             delivery.select(CARD, "merchant", "authtimestamp", "euramount").where(f"{CARD} is not null")
         )
-        touched = delivery.select(CARD).distinct()
+        arrived = materialize(cards.card_summaries(delivery).drop("card_unique_merchants"))
+        touched = broadcast_if_small(arrived.select(CARD), arrived.count())
         new_pairs = materialize(
             cards.card_merchant_pairs(delivery.where("merchant is not null")).join(
                 self._pairs.read(number, matching=touched), [CARD, "merchant"], "left_anti"
             )
         )
-        arrived = cards.card_summaries(delivery).drop("card_unique_merchants")
         pieces = (
             self._summaries.read(number, matching=touched)
             .unionByName(arrived.selectExpr("*", f"{number} as first_delivery"), allowMissingColumns=True)

@@ -1,9 +1,10 @@
 """What the evaluation jobs return, stated in plain DuckDB SQL for cross-checking."""
 
+# Parquet statistics leave out NaN, so DuckDB may skip a range test that only NaN fails; isfinite is always applied.
 _SCORES = """
 WITH usable AS MATERIALIZED (
     SELECT DISTINCT * FROM model_scores
-    WHERE split_name IN ('train', 'val') AND is_fraud IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score)),
+    WHERE split_name IN ('train', 'val') AND is_fraud IN (0, 1) AND score BETWEEN 0 AND 1 AND isfinite(score)),
 val AS (SELECT * FROM usable WHERE split_name = 'val'),
 points AS (
     SELECT DISTINCT model_name, split_name, score,

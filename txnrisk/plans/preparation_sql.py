@@ -5,7 +5,7 @@ from txnrisk.schema import NUMERIC_FEATURES
 
 def feature_values(cases: str) -> str:
     """One row per case and numeric feature, with NaN as null."""
-    values = ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END" for name in NUMERIC_FEATURES)
+    values = ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END" for name in NUMERIC_FEATURES)
     return f"""
     SELECT * EXCLUDE ({', '.join(NUMERIC_FEATURES)}),
         unnest({list(NUMERIC_FEATURES)}) AS feature, unnest([{values}]) AS value

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from itertools import count
 
 import pandas as pd
@@ -74,14 +74,12 @@ def collect_rules(rules: DataFrame) -> dict[int, list]:
     return dict(sorted(collect_bounded(rules.select("rule_id", "conditions"), MAX_RULES, "rules")))
 
 
-def fired_rules(
-    cases: DataFrame, rules: Mapping[int, list], *keep: str, features: Collection[str] = NUMERIC_FEATURES
-) -> DataFrame:
+def fired_rules(cases: DataFrame, rules: Mapping[int, list], *keep: str) -> DataFrame:
     """The columns in `keep` and `rule_ids`, the rules whose conditions all hold; one scan serves all rules.
 
-    A missing value satisfies no condition. Conditions on anything but the cases' numeric `features` are ignored.
+    A missing value satisfies no condition. Conditions on anything but the cases' numeric features are ignored.
     """
-    known = [name for name in features if name in cases.columns]
+    known = [name for name in NUMERIC_FEATURES if name in cases.columns]
 
     def test(conditions: list) -> str:
         bounds = [

@@ -54,7 +54,7 @@ class UpsertTable:
         """Store the new and changed rows of one batch."""
         rows = changes.selectExpr("*", f"{batch_no}L as batch_no")
         if batch_no > 0 and batch_no % self.snapshot_every == 0:
-            rows = self._winners(self._stored(before=batch_no).unionByName(rows))
+            rows = self._winners(self.versions(before=batch_no).unionByName(rows))
         self._log.append(batch_no, rows)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -62,20 +62,21 @@ class UpsertTable:
 
         `matching` holds values of some key columns; only rows with these values are merged and returned.
         """
-        stored = self._stored(before)
+        stored = self.versions(before)
         if matching is not None:
             stored = stored.join(matching, matching.columns, "left_semi").select(*stored.columns)
         return self._winners(stored).drop("batch_no")
 
-    @property
-    def _log(self) -> AppendTable:
-        return AppendTable(self.folder, f"{self.schema}, batch_no bigint")
-
-    def _stored(self, before: int | None) -> DataFrame:
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The rows that `read` chooses from, each with the `batch_no` that wrote it."""
         batches = [number for number in self._log.batch_numbers() if before is None or number < before]
         snapshot = max((number for number in batches if number % self.snapshot_every == 0), default=0)
         return self._log.read([number for number in batches if number >= snapshot])
 
+    @property
+    def _log(self) -> AppendTable:
+        return AppendTable(self.folder, f"{self.schema}, batch_no bigint")
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         window = f"partition by {', '.join(self.keys)} order by {', '.join(self.precedence)}"
         return rows.selectExpr("*", f"row_number() over ({window}) as _place").where("_place = 1").drop("_place")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnrisk.features.card_history import strict_velocity, with_card_history
+from txnrisk.functions.row_features import AUTH_MICROS
+from txnrisk.functions.sql import DAY_MICROS, named
 from txnrisk.operators.cleaning import typed_messages
 from txnrisk.runtime import broadcast_if_small, materialize
 from txnrisk.schema import CARD, TRAINING_MESSAGES, VELOCITY_DAYS
@@ -23,11 +24,28 @@ _VELOCITY = (
 )
 
 
-def _new_and_corrected(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """Recount the `known` payments together with those that have `arrived`; keep the rows that change."""
-    payments = known.selectExpr(*PAYMENT, f"{_FEATURES} as stored").unionByName(arrived, allowMissingColumns=True)
-    payments = materialize(payments.groupBy(*PAYMENT).agg(F.max("stored").alias("stored")))
-    return with_card_history(payments, strict_velocity).where(f"not ({_FEATURES} <=> stored)").drop("stored")
+def _payments_to_recount(arrived: DataFrame, versions: DataFrame) -> DataFrame:
+    """The arrived payments and the stored ones that they can see or change, with their `stored` features.
+
+    Of a card's payments beyond the longest window only the latest matters, for recency. They collapse into one row
+    before the shuffle, so the rows sorted per batch don't grow with the age of the table.
+    """
+    starts = materialize(arrived.groupBy(CARD).agg(*named(first_arrival=f"min({AUTH_MICROS})")))
+    in_reach = f"{AUTH_MICROS} >= first_arrival - {max(VELOCITY_DAYS) * DAY_MICROS}"
+    payment = named(payment=f"if({in_reach}, struct(transactionid, authtimestamp), null)")
+    return materialize(
+        versions.unionByName(arrived, allowMissingColumns=True)
+        .join(broadcast_if_small(starts, starts.count()), CARD)
+        .groupBy(CARD, "first_arrival", *payment)
+        .agg(*named(authtimestamp="max(authtimestamp)", stored=f"max_by({_FEATURES}, batch_no)"))
+        .select("payment.transactionid", CARD, "authtimestamp", "first_arrival", "stored")
+    )
+
+
+def _new_and_corrected(arrived: DataFrame, versions: DataFrame) -> DataFrame:
+    recounted = with_card_history(_payments_to_recount(arrived, versions), strict_velocity)
+    changed = recounted.where(f"{AUTH_MICROS} >= first_arrival and not ({_FEATURES} <=> stored)")
+    return changed.drop("first_arrival", "stored")
 
 
 def track_card_velocity(spark: SparkSession, inbox: Inbox, out_dir: str) -> DataFrame:
@@ -41,10 +59,7 @@ def track_card_velocity(spark: SparkSession, inbox: Inbox, out_dir: str) -> Data
     table = UpsertTable(out / "card_velocity", _VELOCITY, PAYMENT)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        arrived = materialize(batch)
-        cards = materialize(arrived.select(CARD).distinct())
-        known = table.read(before=batch_no, matching=broadcast_if_small(cards, cards.count()))
-        table.upsert(batch_no, _new_and_corrected(arrived, known))
+        table.upsert(batch_no, _new_and_corrected(materialize(batch), table.versions(before=batch_no)))
 
     inbox.process(typed_messages(inbox.read(spark, TRAINING_MESSAGES).select(*PAYMENT)).dropna(), out, upsert)
     return table.read()
