@@ -38,6 +38,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         cross_validate=args.cross_validate,
         search=SearchBudget(n_trials=args.tune) if args.tune else None,
         exact_neighbours=not args.approximate_neighbours,
+        explain=not args.no_shapley,
     )
     model_run.run_model(spark, args.train, args.holdout, args.out, catalog, options)
 
@@ -76,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--cross-validate", action="store_true", help="choose the model over three time folds")
     run.add_argument("--tune", type=int, nargs="?", const=SearchBudget.n_trials, metavar="TRIALS", help="tune boosters")
     run.add_argument("--approximate-neighbours", action="store_true", help="oversample from near, not nearest, frauds")
+    run.add_argument("--no-shapley", action="store_true", help="skip the Shapley reports")
     run.set_defaults(execute=_run)
 
     score = commands.add_parser("score", parents=[output], help="predict with the model of an earlier run")

@@ -1,7 +1,8 @@
 """Features of a transaction that come from the other transactions of its card.
 
 Each step takes the rows and whether their cards are heavy enough to be sliced; `with_card_history` runs any
-selection of steps on one shuffle by card.
+selection of steps on one shuffle by card. Steps can use `_time`, the authorisation in microseconds, and `_untimed`.
+Columns that they add with a leading underscore are dropped at the end.
 """
 
 from __future__ import annotations

@@ -60,6 +60,7 @@ class TreeEnsemble:
         if unknown:
             raise ValueError(f"the model needs features that aren't built: {', '.join(unknown)}")
         nodes = np.zeros(len(rows), NODE)
+        # Tree and node number as one sortable address, since node numbers may have gaps.
         tree_base = rows["tree_no"].to_numpy(np.int64) << 32
         addresses = tree_base + rows["node_no"].to_numpy()
         for side in ("left", "right"):

@@ -59,6 +59,7 @@ def running(
     if not sliced:
         return scanned(rows, keys)
 
+    # Range bounds come from a sample, so the slice numbers are stored before anything relies on them.
     slices = materialize(
         rows.repartitionByRange(*map(F.expr, [*keys, *order])).selectExpr(
             "*", "spark_partition_id() as _slice", "true as _everything"
@@ -134,6 +135,7 @@ def look_back(
             for name, (measure, age) in wanted.items()
         }
         rows = with_columns(rows, {name: f"if({usable}, {sql}, null)" for name, sql in windows.items()})
+    # Merging with a null of the same type turns a missing answer into the measure of no rows.
     return with_columns(
         rows, {name: measure.merge(name, f"if(false, {name}, null)") for name, (measure, _) in wanted.items()}
     )
