@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tests import brute_force
 from tests.support import assert_same_rows, records, stored, values
@@ -67,3 +68,9 @@ def test_the_dependence_sample_ignores_partitioning(spark, awkward_data):
 def test_a_model_that_needs_an_unbuilt_feature_is_refused(spark, awkward_data):
     with pytest.raises(ValueError, match="aren't built: cvvused, merchant_te"):
         ImportedModel.load(tables.tree_nodes(spark, awkward_data), "boosted", ["euramount", "card_txn_1d"])
+
+
+def test_a_missing_model_gives_no_predictions(spark, awkward_data):
+    model = ImportedModel.load(tables.tree_nodes(spark, awkward_data).where("false"), "boosted")
+    with pytest.raises(PythonException, match="has no trees"):
+        model.predict(tables.cases(spark, awkward_data)).collect()

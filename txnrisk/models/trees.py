@@ -101,6 +101,8 @@ class TreeEnsemble:
 
     def probabilities(self, vectors: np.ndarray) -> np.ndarray:
         """The chance of fraud for each row; NaN counts as missing."""
+        if not self.roots.size:
+            raise ValueError("the model has no trees; is it missing from the node table?")
         total = self.margins_after([len(self.roots)], vectors)[:, 0]
         return total / len(self.roots) if self.averaged else sigmoid(total)
 
