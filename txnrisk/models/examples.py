@@ -19,10 +19,10 @@ from txnrisk.functions.vectors import to_matrix
 from txnrisk.operators.splits import class_sizes
 from txnrisk.runtime import materialize, ship_package
 
-# Partitions hold about this many rows at most; small sets are still spread over a few tasks.
-PARTITION_ROWS = 250_000
-_SMALL_PARTITION_ROWS = 500
-_SMALL_SET_PARTITIONS = 8
+# A set has the usual number of partitions as long as these stay between the two sizes, and never fewer than two.
+USUAL_PARTITIONS = 64
+MIN_PARTITION_ROWS = 5_000
+MAX_PARTITION_ROWS = 250_000
 
 _REDUCE_FAN_IN = 32
 
@@ -60,9 +60,8 @@ class Examples:
     def of(cls, vectors: DataFrame) -> Examples:
         """Count, lay out and store the labelled vectors."""
         n_legit, n_fraud = class_sizes(vectors)
-        n_rows = max(n_legit + n_fraud, 1)
-        at_least = min(ceil(n_rows / _SMALL_PARTITION_ROWS), _SMALL_SET_PARTITIONS)
-        rows = vectors.repartition(max(ceil(n_rows / PARTITION_ROWS), at_least), "case_id")
+        fewest, most = (ceil((n_legit + n_fraud) / size) for size in (MAX_PARTITION_ROWS, MIN_PARTITION_ROWS))
+        rows = vectors.repartition(max(2, fewest, min(most, USUAL_PARTITIONS)), "case_id")
         return cls(materialize(rows.sortWithinPartitions("case_id")), n_legit, n_fraud)
 
     @property
