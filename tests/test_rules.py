@@ -171,3 +171,25 @@ def test_mined_rules_are_what_their_rows_claim(spark, medium_data, tmp_path):
     assert len(csv_rows(tmp_path / "reports" / "rules_combined_coverage")) == 15
     assert csv_rows(tmp_path / "reports" / "rules_greedy_coverage")
     assert "class: 1" in (tmp_path / "models" / "surrogate_tree.txt").read_text()
+
+
+def test_a_tree_finds_rare_flags_among_two_million_rows(spark):
+    flags = [f"flag{no}" for no in range(6)]
+    cases = spark.range(2_000_000).selectExpr(
+        "id as case_id",
+        "int(id % 29 = 1 and id % 4000 <> 0) as is_fraud",
+        *(f"double(id % 4000 = 0 and id div 4000 % 6 = {no}) as {name}" for no, name in enumerate(flags)),
+        "array(int(id % 4000 = 0)) as targets",
+    )
+    (nodes,) = surrogates.grow_surrogates(cases, flags, [Surrogate(target=0)])
+    assert {node.feature for node in nodes} == {None, *flags}
+    assert all(node.n_positive == node.predicted_class * node.n_rows for node in nodes if node.feature is None)
+
+
+def test_twelve_thousand_rules_are_applied_and_thinned_out(spark):
+    # Each of 3,000 amounts is singled out by four rules, whose ids lie far apart.
+    cases = spark.range(3_001).selectExpr("double(nullif(id, 3000)) as euramount", "int(id % 7 = 0) as is_fraud")
+    many = {no: [("euramount", ">", no % 3_000 - 0.5), ("euramount", "<=", float(no % 3_000))] for no in range(12_000)}
+    found = hits.Hits.of(cases, many)
+    assert len(found.ranking) == 12_000 and {row.n_flagged for row in found.ranking} == {1}
+    assert hits.shortlist(found) == sorted(range(3_000), key=lambda no: no % 7 != 0)

@@ -14,10 +14,9 @@ from txnrisk.functions.measures import Total
 from txnrisk.functions.sql import array_of, compiled_in_pieces, literal, named, with_columns, without_nan
 from txnrisk.functions.vectors import vector_of
 from txnrisk.operators.ranks import quantile_of_ranked, ranked_values
-from txnrisk.runtime import collect_bounded, concurrently
+from txnrisk.runtime import concurrently
 
 MISSING_LEVEL = "missing"
-MAX_LEVELS = 4_000
 
 
 def _numbers_by_place(cases: DataFrame, numbers: Sequence[str]) -> DataFrame:
@@ -71,6 +70,12 @@ def sketched_quantiles(
     )
 
 
+def _one_hot(name: str, levels: Sequence[str]) -> str:
+    """A category's slots. An unknown level has position 0, which is cut off again."""
+    position = f"int(array_position({array_of(levels)}, coalesce(`{name}`, '{MISSING_LEVEL}')))"
+    return f"slice(array_insert(array_repeat(0D, {len(levels)}), {position} + 1, 1D), 2, {len(levels)})"
+
+
 class Scaling(NamedTuple):
     """How one numeric feature is filled and standardised."""
 
@@ -96,7 +101,7 @@ class Preprocessor:
             cases.sparkSession,
             {
                 "numbers": lambda: numeric_statistics(cases, catalog.numbers).collect(),
-                "levels": lambda: collect_bounded(levels, MAX_LEVELS, "category levels; bin the rare ones first"),
+                "levels": levels.collect,
             },
         )
         scalings = {row.feature: Scaling(row.median, row.mean, row.scale) for row in found["numbers"]}
@@ -119,13 +124,9 @@ class Preprocessor:
             f"(coalesce({without_nan(f'`{name}`')}, {literal(median)}) - {literal(mean)}) / {literal(scale)}"
             for name, (median, mean, scale) in self.numbers.items()
         ]
-        one_hot = [
-            f"if(coalesce(`{name}`, '{MISSING_LEVEL}') = {literal(level)}, 1D, 0D)"
-            for name, levels in self.levels.items()
-            for level in levels
-        ]
-        slots = ", ".join(compiled_in_pieces([*standardised, *one_hot]))
-        return cases.selectExpr(*keep, f"cast(array({slots}) as array<double>) as features")
+        numbers = f"cast(array({', '.join(compiled_in_pieces(standardised))}) as array<double>)"
+        one_hot = [_one_hot(name, levels) for name, levels in self.levels.items() if levels]
+        return cases.selectExpr(*keep, f"concat({', '.join([numbers, *one_hot])}) as features")
 
     def with_original_units(self, cases: DataFrame, *keep: str) -> DataFrame:
         """Like `transform`, with a second vector, `shown`, in which the numbers are neither filled nor scaled."""

@@ -12,6 +12,7 @@ from txnrisk.operators.metrics import ALERT_SCORE, MAX_MODELS
 from txnrisk.operators.splits import labelled
 from txnrisk.rules import conditions, hits, mining, surrogates
 from txnrisk.rules.hits import SCORE_COLUMNS, Hits
+from txnrisk.rules.mining import MiningOptions
 from txnrisk.rules.paths import with_paths
 from txnrisk.rules.review import RuleReview, agreement_with_models
 from txnrisk.runtime import collect_bounded, concurrently, materialize, small_frame
@@ -33,7 +34,9 @@ def _review(spark: SparkSession, data_dir: str) -> RuleReview:
     return RuleReview.of(rules, _validation_cases(spark, data_dir), tables.feature_catalog(spark, data_dir))
 
 
-def mine_fraud_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def mine_fraud_rules(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule_options: MiningOptions = MiningOptions()
+) -> DataFrame:
     """Distil every logged model, and the labels, into readable rules, and rank these on validation cases.
 
     Writes the rule summary, both coverage reports and the best model's surrogate tree as text.
@@ -49,6 +52,7 @@ def mine_fraud_rules(spark: SparkSession, data_dir: str, out_dir: str | None = N
         best_model(metrics.usable_scores(log, "val")),
         tables.feature_catalog(spark, data_dir),
         out,
+        rule_options,
     )
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import count
 
 import pandas as pd
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from txnrisk.catalog import FeatureCatalog
 from txnrisk.functions.sql import compiled_in_pieces, literal, named, with_columns, without_nan
-from txnrisk.runtime import collect_bounded, ship_package
+from txnrisk.runtime import ship_package
 from txnrisk.schema import NUMERIC_FEATURES
 
-# Rule sets are written or reviewed by people, and don't grow with the data.
-MAX_RULES = 10_000
+# Generated code is fastest, but only so much of it compiles in good time. Further rules are applied as data.
+COMPILED_RULES = 1_000
 
 NO_CONDITIONS = "(no conditions)"
 
@@ -70,8 +71,33 @@ def sentence(rules: DataFrame, catalog: FeatureCatalog, legacy: bool = False) ->
 
 
 def collect_rules(rules: DataFrame) -> dict[int, list]:
-    """The conditions of every rule, by ascending rule_id."""
-    return dict(sorted(collect_bounded(rules.select("rule_id", "conditions"), MAX_RULES, "rules")))
+    """The conditions of every rule, by ascending rule_id. Like a model, a rule set doesn't grow with the data."""
+    return dict(sorted(rules.select("rule_id", "conditions").collect()))
+
+
+def _compiled(rules: Sequence[tuple[int, list]]) -> str:
+    """The ids of the rules that fire, from one expression per rule."""
+
+    def test(conditions: list) -> str:
+        bounds = [f"`{feature}` {'>' if op == '>' else '<='} {literal(limit)}" for feature, op, limit in conditions]
+        return " and ".join(bounds) or "true"
+
+    taken = dict(rules)
+    no_rule = literal(next(number for number in count() if number not in taken))
+    outcomes = compiled_in_pieces(f"if({test(bounds)}, {literal(no)}, {no_rule})" for no, bounds in rules)
+    return f"array_remove(array({', '.join([no_rule, *outcomes])}), {no_rule})"
+
+
+def _interpreted(rules: Sequence[tuple[int, list]], features: Sequence[str]) -> str:
+    """The ids of the rules that fire, from one expression over a constant table of any number of rules."""
+    table = [
+        {"id": no, "tests": [{"slot": features.index(name), "above": op == ">", "at": at} for name, op, at in bounds]}
+        for no, bounds in rules
+    ]
+    rule_type = "struct<id: bigint, tests: array<struct<slot: int, above: boolean, at: double>>>"
+    fires = "rule -> forall(rule.tests, test -> (numbers[test.slot] > test.at) = test.above)"
+    fired = f"filter(from_json({literal(json.dumps(table))}, 'array<{rule_type}>'), {fires}).id"
+    return f"transform(array(array({', '.join(f'`{name}`' for name in features)})), numbers -> {fired})[0]"
 
 
 def fired_rules(cases: DataFrame, rules: Mapping[int, list], *keep: str) -> DataFrame:
@@ -80,20 +106,12 @@ def fired_rules(cases: DataFrame, rules: Mapping[int, list], *keep: str) -> Data
     A missing value satisfies no condition. Conditions on anything but the cases' numeric features are ignored.
     """
     known = [name for name in NUMERIC_FEATURES if name in cases.columns]
-
-    def test(conditions: list) -> str:
-        bounds = [
-            f"`{feature}` {'>' if op == '>' else '<='} {literal(threshold)}"
-            for feature, op, threshold in conditions
-            if feature in known
-        ]
-        return " and ".join(bounds) or "true"
-
-    no_rule = literal(next(number for number in count() if number not in rules))
-    outcomes = compiled_in_pieces(f"if({test(bounds)}, {literal(no)}, {no_rule})" for no, bounds in rules.items())
+    usable = [(no, [bound for bound in bounds if bound[0] in known]) for no, bounds in rules.items()]
+    rule_ids = _compiled(usable[:COMPILED_RULES])
+    if further := usable[COMPILED_RULES:]:
+        rule_ids = f"concat({rule_ids}, {_interpreted(further, known)})"
     values = cases.selectExpr(*keep, *[f"{without_nan(f'`{name}`')} as `{name}`" for name in known])
-    rule_ids = f"array_remove(array({', '.join([no_rule, *outcomes])}), {no_rule}) as rule_ids"
-    return values.selectExpr(*values.columns[: len(keep)], rule_ids)
+    return values.selectExpr(*values.columns[: len(keep)], f"{rule_ids} as rule_ids")
 
 
 def alerts(cases: DataFrame, rules: Mapping[int, list], *keep: str) -> DataFrame:
