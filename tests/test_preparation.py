@@ -4,11 +4,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from tests import brute_force
 from tests.support import assert_same_rows, labelled_cases, records, stored, values
+from txnrisk.catalog import FeatureCatalog
 from txnrisk.operators import resampling
 from txnrisk.operators.neighbours import nearest_neighbours
+from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.plans import preparation
 from txnrisk.runtime import small_frame
 from txnrisk.schema import CATEGORY_FEATURES, NUMERIC_FEATURES
@@ -67,7 +70,32 @@ def test_exact_search_with_ties_and_a_third_of_all_points_equal(spark, n_dimensi
     grid = np.random.default_rng(4).integers(0, 60 // n_dimensions, (1_500, n_dimensions)).astype(float)
     grid[::3] = grid[0]
     points = dict(enumerate(grid))
-    assert_nearest(nearest_neighbours(points_table(spark, points), tile_rows=128), points)
+    assert_nearest(nearest_neighbours(points_table(spark, points), district_rows=50), points)
+
+
+def test_a_vector_travels_once_per_district_and_not_once_per_cell(spark, monkeypatch):
+    points = dict(enumerate(np.random.default_rng(5).normal(size=(2_000, 40))))
+    cogroup, copies = GroupedData.cogroup, []
+
+    def counting(visitors: GroupedData, members: GroupedData):
+        copies.append(visitors._df.count() / len(points))
+        return cogroup(visitors, members)
+
+    monkeypatch.setattr(GroupedData, "cogroup", counting)
+    assert_nearest(nearest_neighbours(points_table(spark, points)), points)
+    assert len(copies) == 2 and max(copies) <= 2
+
+
+def test_approximate_fellow_frauds_are_exact_where_frauds_are_few(spark, awkward_data):
+    assert_nearest(preparation.approx_minority_neighbours(spark, awkward_data), fraud_vectors(awkward_data))
+
+
+def test_each_of_five_thousand_levels_has_its_slot(spark):
+    cases = spark.range(5_001).selectExpr("id as case_id", "format_string('l%04d', id) as channel")
+    fitted = Preprocessor.fit(cases.where("case_id < 5000"), FeatureCatalog())
+    vectors = values(records(fitted.transform(cases.where("case_id % 1250 = 0"), "case_id"), "case_id"), "features")
+    assert np.shape(vectors) == (5, 5_000) and np.sum(vectors) == 4
+    assert np.argwhere(vectors).tolist() == [[row, 1_250 * row] for row in range(4)]
 
 
 @pytest.mark.parametrize("n_points", [1, 3])
