@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from txnrisk.runtime import small_frame
+from txnrisk.runtime import materialize, small_frame
 from txnrisk.sources import files
+from txnrisk.sources.buckets import Buckets
 from txnrisk.sources.output import OutputFolder
 
+_PARTS = "_parts.json"
+
+
+def _batch_name(number: int) -> str:
+    return f"batch-{number:09d}"
+
+
+def _commit(folder: OutputFolder, batch_no: int) -> None:
+    folder.write_text(f"committed/{batch_no}", "")
+
+
+def _committed(folder: OutputFolder) -> list[int]:
+    return sorted(map(int, files.list_names(folder.spark, f"{folder.path}/committed")))
+
+
+def _read(folder: OutputFolder, schema: str, names: Sequence[str]) -> DataFrame:
+    paths = [f"{folder.path}/{name}" for name in names]
+    return folder.spark.read.schema(schema).parquet(*paths) if paths else small_frame(folder.spark, [], schema)
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -21,61 +41,75 @@ class AppendTable:
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Write one batch, replacing an earlier attempt at it, and return it as read back."""
-        written = self.folder.write_table(f"batch-{batch_no:09d}", rows)
-        self.folder.write_text(f"committed/{batch_no}", "")
+        written = self.folder.write_table(_batch_name(batch_no), rows)
+        _commit(self.folder, batch_no)
         return written
 
-    def batch_numbers(self) -> list[int]:
-        """The complete batches, in order."""
-        return sorted(map(int, files.list_names(self.folder.spark, f"{self.folder.path}/committed")))
-
-    def read(self, batch_numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of all complete batches, or of the given ones."""
-        numbers = self.batch_numbers() if batch_numbers is None else batch_numbers
-        spark, paths = self.folder.spark, [f"{self.folder.path}/batch-{number:09d}" for number in numbers]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(spark, [], self.schema)
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return _read(self.folder, self.schema, [_batch_name(number) for number in _committed(self.folder)])
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A keyed table. A batch appends only the rows it changes; readers keep each key's first row by `precedence`.
 
-    Every `snapshot_every`-th batch holds the whole table instead, which bounds what a reader has to merge.
-    Batches before the latest snapshot may be archived.
+    Rows are bucketed by the first key. Each batch also lists, for every bucket, the batches that hold its
+    rows, so reading some keys opens only their buckets. A batch that would give a bucket more than `max_parts`
+    rewrites that bucket alone. Folders that the last two batches no longer list may be archived.
     """
 
     folder: OutputFolder
     schema: str
     keys: Sequence[str]
     precedence: Sequence[str] = ("batch_no desc",)
-    snapshot_every: int = 50
+    max_parts: int = 16
 
     def upsert(self, batch_no: int, changes: DataFrame) -> None:
-        """Store the new and changed rows of one batch."""
+        """Store the new and changed rows of one batch, replacing an earlier attempt at it."""
+        (buckets, parts), target = self._layout(batch_no), self.folder / _batch_name(batch_no)
         rows = changes.selectExpr("*", f"{batch_no}L as batch_no")
-        if batch_no > 0 and batch_no % self.snapshot_every == 0:
-            rows = self._winners(self.versions(before=batch_no).unionByName(rows))
-        self._log.append(batch_no, rows)
+        crowded = {bucket for bucket, own in enumerate(parts) if len(own) >= self.max_parts}
+        if crowded:
+            rows = materialize(rows)
+            crowded.intersection_update(buckets.touched_by(rows))
+            rows = self._winners(self._read_parts(parts, crowded).unionByName(rows))
+        buckets.write(rows, target)
+        written = set(files.list_names(target.spark, target.path))
+        for bucket, own in enumerate(parts):
+            if f"bucket={bucket}" in written:
+                parts[bucket] = [batch_no] if bucket in crowded else [*own, batch_no]
+        self.folder.write_json(f"{_batch_name(batch_no)}/{_PARTS}", parts)
+        _commit(self.folder, batch_no)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they stood `before` a batch.
 
-        `matching` holds values of some key columns; only rows with these values are merged and returned.
+        `matching` holds values of the first key and maybe others; only rows with these values are returned.
         """
-        stored = self.versions(before)
+        stored = self.versions(before, near=matching)
         if matching is not None:
             stored = stored.join(matching, matching.columns, "left_semi").select(*stored.columns)
         return self._winners(stored).drop("batch_no")
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The rows that `read` chooses from, each with the `batch_no` that wrote it."""
-        batches = [number for number in self._log.batch_numbers() if before is None or number < before]
-        snapshot = max((number for number in batches if number % self.snapshot_every == 0), default=0)
-        return self._log.read([number for number in batches if number >= snapshot])
-
-    @property
-    def _log(self) -> AppendTable:
-        return AppendTable(self.folder, f"{self.schema}, batch_no bigint")
+    def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows that `read` chooses from, with their `batch_no`: all, or those in the buckets of `near`."""
+        buckets, parts = self._layout(before)
+        is_narrowed = near is not None and any(parts)
+        return self._read_parts(parts, buckets.touched_by(near) if is_narrowed else range(buckets.count))
+
+    def _layout(self, before: int | None) -> tuple[Buckets, list[list[int]]]:
+        """The buckets, which the first batch fixes, and the batches that hold each one's rows."""
+        earlier = [number for number in _committed(self.folder) if before is None or number < before]
+        if earlier:
+            parts = self.folder.read_json(f"{_batch_name(earlier[-1])}/{_PARTS}")
+            return Buckets(self.keys[0], len(parts)), parts
+        buckets = Buckets.as_configured(self.folder.spark, self.keys[0])
+        return buckets, [[] for _ in range(buckets.count)]
+
+    def _read_parts(self, parts: Sequence[Sequence[int]], buckets: Iterable[int]) -> DataFrame:
+        names = [f"{_batch_name(number)}/bucket={bucket}" for bucket in buckets for number in parts[bucket]]
+        return _read(self.folder, f"{self.schema}, batch_no bigint", names)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         window = f"partition by {', '.join(self.keys)} order by {', '.join(self.precedence)}"

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.session import state_on_disk
 from txnrisk.sources.output import OutputFolder
 
 
@@ -32,7 +33,8 @@ class Inbox:
         """
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out.path}/checkpoint")
-        query = writer.foreachBatch(handle).trigger(**trigger).start()
+        with state_on_disk(out.spark):
+            query = writer.foreachBatch(handle).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -21,7 +21,7 @@ def score_messages(spark: SparkSession, inbox: Inbox, out_dir: str, lookups: Loo
     A message's features depend on no other message, so batch boundaries and arrival order don't matter.
     """
     out = OutputFolder(spark, out_dir)
-    table = AppendTable(out / "predictions", PREDICTIONS)
+    table, lookups = AppendTable(out / "predictions", PREDICTIONS), lookups.bucketed(out / "bucketed_lookups")
 
     def append(batch: DataFrame, batch_no: int) -> None:
         table.append(batch_no, predict_transactions(batch, lookups.narrowed_to(batch), model))

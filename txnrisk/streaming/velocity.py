@@ -52,14 +52,15 @@ def track_card_velocity(spark: SparkSession, inbox: Inbox, out_dir: str) -> Data
     """Keep the velocity of every payment current, and return the table.
 
     A payment may be late by any amount, so no history can expire. The table itself serves as the history,
-    where keyed stream state would pile a busy card's payments into one value. Each batch recounts only the
-    cards that it touches.
+    where keyed stream state would pile a busy card's payments into one value. Each batch reads only the
+    buckets, and recounts only the cards, that it touches.
     """
     out = OutputFolder(spark, out_dir)
-    table = UpsertTable(out / "card_velocity", _VELOCITY, PAYMENT)
+    table = UpsertTable(out / "card_velocity", _VELOCITY, [CARD, "transactionid", "authtimestamp"])
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        table.upsert(batch_no, _new_and_corrected(materialize(batch), table.versions(before=batch_no)))
+        arrived = materialize(batch)
+        table.upsert(batch_no, _new_and_corrected(arrived, table.versions(before=batch_no, near=arrived)))
 
     inbox.process(typed_messages(inbox.read(spark, TRAINING_MESSAGES).select(*PAYMENT)).dropna(), out, upsert)
     return table.read()
