@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import column, executed_plan, records
 from txnrisk.functions.measures import ROW_COUNT, Highest, Spread, Total
-from txnrisk.operators.ranks import exact_quantiles, leading_rows, with_positions
+from txnrisk.operators.ranks import exact_quantiles, leading_rows, sketched_value, with_positions
 from txnrisk.operators.running import Older, by_key_weight, look_back, running
 from txnrisk.runtime import small_frame
 
@@ -105,3 +105,9 @@ def test_exact_quantiles_interpolate(spark, events):
         "nothing": (events.where("time is null").select("time"), 0.5),
     }
     assert exact_quantiles(series) == {"even": 2.5, "tail": pytest.approx(np.quantile(times, 0.995)), "nothing": None}
+
+
+def test_a_sketch_of_texts_keeps_its_rank_error(spark):
+    texts = spark.range(100_003, numPartitions=7).selectExpr("format_string('%06d', id * 7919 % 100003 + 1)")
+    assert all(rank <= int(sketched_value(texts, rank, 100)) <= rank + 100 for rank in (1, 80_000, 99_990))
+    assert sketched_value(texts, 200_000, 100) == "100003" and sketched_value(texts.limit(0), 1, 0) is None

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.sql import named
 from txnrisk.operators import metrics
 from txnrisk.operators.metrics import BY_MODEL_AND_SPLIT
-from txnrisk.runtime import collect_bounded
-
-MAX_GROUPS = 5_000
+from txnrisk.runtime import broadcast_if_small, materialize
 
 
 def binned_ranking_metrics(scores: DataFrame, n_quantiles: int = 2_000) -> DataFrame:
@@ -21,26 +17,21 @@ def binned_ranking_metrics(scores: DataFrame, n_quantiles: int = 2_000) -> DataF
     The bin edges are sketched quantiles of the frauds' scores, so they follow the scores wherever these crowd.
     Every edge is a bin of its own, which keeps ties exact, and no bin between two edges holds more than about
     1/`n_quantiles` of the frauds, which bounds the error. With fewer frauds than that, the result is exact.
+    Only the frauds are stored, so every row of `scores` is computed once.
     """
-    fractions = ",".join(map(str, np.linspace(0, 1, n_quantiles + 1)))
+    fractions = ",".join(str(no / n_quantiles) for no in range(n_quantiles + 1))
     sketch = f"approx_percentile(score, cast(split('{fractions}', ',') as array<double>), {10 * n_quantiles})"
-    sketches = scores.where("is_fraud = 1").groupBy(*BY_MODEL_AND_SPLIT).agg(*named(edges=sketch))
-    edges = scores.sparkSession.sparkContext.broadcast(
-        {
-            (row.model_name, row.split_name): np.unique(row.edges)
-            for row in collect_bounded(sketches, MAX_GROUPS, "models and splits")
-        }
-    )
-
-    @F.pandas_udf("double")
-    def bin_no(model: pd.Series, split: pd.Series, score: pd.Series) -> pd.Series:
-        places = np.zeros(len(score))
-        for group, rows in score.groupby([model, split]).indices.items():
-            own_edges, own_scores = edges.value.get(group, np.empty(0)), score.to_numpy()[rows]
-            places[rows] = own_edges.searchsorted(own_scores, "left") + own_edges.searchsorted(own_scores, "right")
-        return pd.Series(places)
-
-    steps = metrics.count_steps(scores.withColumn("score", bin_no(*BY_MODEL_AND_SPLIT, "score")), BY_MODEL_AND_SPLIT)
+    frauds = materialize(scores.where("is_fraud = 1"))
+    edges = materialize(frauds.groupBy(*BY_MODEL_AND_SPLIT).agg(*named(edges=f"array_distinct({sketch})")))
+    edges = broadcast_if_small(edges, edges.count() * n_quantiles)
+    placed = frauds.unionByName(scores.where("is_fraud = 0")).join(edges, list(BY_MODEL_AND_SPLIT), "left")
+    # A bisection, unrolled so that it stays in generated code, counts the edges that a score has reached.
+    placed = placed.withColumn("reached", F.expr("if(get(edges, 0) <= score, 1, 0)"))
+    for stride in (1 << bit for bit in reversed(range(n_quantiles.bit_length()))):
+        further = f"if(get(edges, reached + {stride - 1}) <= score, reached + {stride}, reached)"
+        placed = placed.withColumn("reached", F.expr(further))
+    binned = placed.withColumn("score", F.expr("2D * reached - int(get(edges, reached - 1) <=> score)"))
+    steps = metrics.count_steps(binned, BY_MODEL_AND_SPLIT)
     curve = metrics.accumulate_steps(steps, BY_MODEL_AND_SPLIT, sliced=False)
     return metrics.curve_metrics(curve, BY_MODEL_AND_SPLIT).select(
         *BY_MODEL_AND_SPLIT, "n_rows", "n_fraud", "roc_auc", "avg_precision"

@@ -1,15 +1,16 @@
-"""Exact positions and quantiles, without sorting anything in a single task."""
+"""Positions and quantiles, without sorting the rows in a single task."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from txnrisk.functions.measures import ROW_COUNT, Measure, Total
 from txnrisk.functions.sql import literal, named
 from txnrisk.operators.running import running
-from txnrisk.runtime import union_all
+from txnrisk.runtime import materialize, union_all
 
 
 def with_positions(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -76,3 +77,17 @@ def exact_quantiles(series: Mapping[str, tuple[DataFrame, float]]) -> dict[str,
     ranked = ranked_values(values, ["name", "fraction"])
     found = ranked.groupBy("name").agg(*named(quantile=quantile_of_ranked("fraction"))).collect()
     return {**dict.fromkeys(series), **dict(found)}
+
+
+def sketched_value(column: DataFrame, rank: int, max_error: int) -> Any:
+    """A value of any ordered type whose rank, from 1, is `rank` or at most `max_error` higher; else the greatest.
+
+    Spark's own sketch takes only numbers. Here each partition sorts its non-null values and passes on every n-th
+    (Manku et al., 1998), so what is merged depends on the error that is allowed and not on the number of rows.
+    """
+    values = column.toDF("value").dropna()
+    step = 1 + max_error // max(values.rdd.getNumPartitions(), 1)
+    place = f"monotonically_increasing_id() % {1 << 33} + 1 as place"
+    sketch = materialize(values.sortWithinPartitions("value").selectExpr("value", place).where(f"place % {step} = 0"))
+    found = sketch.orderBy("value").offset((rank - 1) // step).first() or values.selectExpr("max(value)").first()
+    return found[0]

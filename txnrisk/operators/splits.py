@@ -8,12 +8,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from txnrisk.functions.measures import Total
 from txnrisk.functions.sql import literal
-from txnrisk.operators.ranks import leading_rows, ranked_values, with_positions
+from txnrisk.operators.ranks import leading_rows, sketched_value, with_positions
 from txnrisk.schema import SEED
 
 VALIDATION_SHARE = Fraction(1, 5)
+CUTOFF_RANK_ERROR = Fraction(1, 1000)
 TIME_FOLDS = 3
 RANDOM_FOLDS = 5
 
@@ -69,17 +69,12 @@ def with_time_split(transactions: DataFrame, val_share: Fraction = VALIDATION_SH
 
 
 def with_cutoff_split(transactions: DataFrame, val_share: Fraction = VALIDATION_SHARE) -> DataFrame:
-    """Split at one booking time, the `cutoff`, so that equal times stay together.
-
-    Only the distinct times are ranked, and their number is limited by the calendar, not by the traffic.
-    """
-    times = transactions.selectExpr("txntimestamp as value")
-    ranked = ranked_values(times, [], overall={"n_rows": Total("n")})
-    (cutoff,) = ranked.where(f"n_below < greatest({_training_count(val_share)}, 1)").selectExpr("max(value)").first()
+    """Split at one booking time, the `cutoff`, which keeps equal times together and comes from a sketch."""
+    n_rows = transactions.count()
+    rank = max(int(n_rows * (1 - val_share)), 1)
+    cutoff = literal(sketched_value(transactions.select("txntimestamp"), rank, int(n_rows * CUTOFF_RANK_ERROR)))
     return transactions.selectExpr(
-        "*",
-        f"if(txntimestamp <= {literal(cutoff)}, 'train', 'val') as split_name",
-        f"string({literal(cutoff)}) as cutoff",
+        "*", f"if(txntimestamp <= {cutoff}, 'train', 'val') as split_name", f"string({cutoff}) as cutoff"
     )
 
 
