@@ -27,6 +27,14 @@ def test_written_csv_reads_back_unchanged(spark, out):
     assert read == [{"row_id": no, "merchant": value or None, "city": value or None} for no, value, _ in rows]
 
 
+def test_a_file_without_multi_line_values_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 2_000)
+    (tmp_path / "large.csv").write_text("merchant,city\n" + "".join(f'"shop, {no}",town\n' for no in range(1_000)))
+    whole, split = (read_messages(spark, str(tmp_path / "large.csv"), multi_line) for multi_line in (True, False))
+    assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 5
+    assert column(split, "merchant", "row_id") == column(whole, "merchant", "row_id")
+
+
 @pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
 def test_older_exports_get_row_ids_and_current_names(spark, tmp_path, line_end):
     lines = [b"\xef\xbb\xbfTimestamp,State,merchant", b't1,,"caf\xe9"', b"t2,x", b""]
@@ -87,15 +95,24 @@ def test_export_lines_agree_with_the_csv_module(spark, medium_data, out):
         assert [row[name] for name in MESSAGE_COLUMNS] == [by_name.get(name) or None for name in MESSAGE_COLUMNS]
 
 
-def test_upserts_survive_replays_and_snapshots(spark, out):
+def test_upserts_survive_replays_and_compaction(spark, out):
     schema = "key string, n int"
-    table = UpsertTable(out, schema, ["key"], snapshot_every=2)
-    batches = [[("a", 1), (None, 1)], [("b", 2)], [("a", 3)], [(None, 4)]]
-    for batch_no in (0, 1, 2, 2, 3, 3):
+    table = UpsertTable(out, schema, ["key"], max_parts=1)
+    batches = [[("a", 1), (None, 1)], [("b", 2)], [("a", 3)], [(None, 4)], []]
+    for batch_no in (0, 1, 2, 2, 3, 3, 4):
         table.upsert(batch_no, small_frame(spark, batches[batch_no], schema))
     assert dict(table.read().collect()) == {"a": 3, "b": 2, None: 4}
     assert dict(table.read(before=2).collect()) == {"a": 1, "b": 2, None: 1}
-    assert not any("batch-000000001" in path for path in table.read().inputFiles())
+    assert not any("batch-000000000" in path for path in table.read().inputFiles())
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, out):
+    table, one_key = UpsertTable(out, "id bigint", ["id"], max_parts=2), spark.range(7, 8)
+    for batch_no, rows in enumerate([spark.range(800), one_key, one_key]):
+        table.upsert(batch_no, rows)
+    (only_file,) = table.versions(near=one_key).inputFiles()
+    assert "batch-000000002" in only_file and 50 < spark.read.parquet(f"{out.path}/batch-000000002").count() < 150
+    assert table.read().count() == 800 and table.read(matching=one_key).collect() == [(7,)]
 
 
 def test_an_unfinished_batch_is_invisible(spark, out):

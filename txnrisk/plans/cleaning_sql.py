@@ -122,10 +122,16 @@ DROP_EMPTY_COLUMNS = (
     for name in _KEPT[1:]
 )
 
+_FIELD = '("(?:[^"]|"")*"|[^",]*),'
+
 COLUMN_ALIGNMENT_CHECK = f"""
-WITH delivered AS (
-    SELECT DISTINCT file_name, unnest(string_split(lower(ltrim(decode(line_bytes), chr(65279))), ',')) AS column_name
-    FROM export_lines WHERE line_no = 1),
+WITH headers AS (
+    SELECT file_name, lower(ltrim(decode(line_bytes), chr(65279))) || ',' AS line FROM export_lines WHERE line_no = 1),
+fields AS (
+    SELECT file_name, unnest(regexp_extract_all(line, '{_FIELD}', 1)) AS field
+    FROM headers WHERE regexp_full_match(line, '(?:{_FIELD})+')),
+delivered AS (
+    SELECT DISTINCT file_name, if(field LIKE '"%', replace(field[2:-2], '""', '"'), field) AS column_name FROM fields),
 expected AS (
     SELECT file_name, unnest({list(MESSAGE_COLUMNS)}) AS column_name
     FROM (SELECT DISTINCT file_name FROM export_lines))
