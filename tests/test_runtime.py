@@ -4,8 +4,9 @@ import math
 
 import pytest
 
+from tests.support import executed_plan
 from txnrisk import runtime
-from txnrisk.functions.sql import edges_reached, literal
+from txnrisk.functions.sql import WIDE_PROJECTION, compiled_in_pieces, edges_reached, literal
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):
@@ -45,3 +46,9 @@ def test_a_folder_is_incomplete_after_an_interrupted_replacement(out):
         raise InterruptedError
     with pytest.raises(FileNotFoundError, match="partly written"):
         out.require_complete()
+
+
+def test_a_wide_projection_is_not_compiled_into_one_method(spark):
+    sums = [f"id + {number}" for number in range(WIDE_PROJECTION)]
+    assert executed_plan(spark.range(1).selectExpr(*sums)).startswith("*(1) Project")
+    assert executed_plan(spark.range(1).selectExpr(*compiled_in_pieces(sums))).startswith("Project")
