@@ -5,9 +5,13 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests import brute_force
-from tests.support import assert_same_rows, records, stored, values
+from tests.support import assert_same_rows, csv_rows, records, stored, values
+from txnrisk.features.history import lookup_store
+from txnrisk.features.lookups import load_lookups
 from txnrisk.models import shapley
 from txnrisk.models.imported import ImportedModel
+from txnrisk.models.inference import transaction_features
+from txnrisk.operators.cleaning import clean_holdout
 from txnrisk.plans import inference
 from txnrisk.sources import tables
 
@@ -74,3 +78,21 @@ def test_a_missing_model_gives_no_predictions(spark, awkward_data):
     model = ImportedModel.load(tables.tree_nodes(spark, awkward_data).where("false"), "boosted")
     with pytest.raises(PythonException, match="has no trees"):
         model.predict(tables.cases(spark, awkward_data)).collect()
+
+
+def test_the_review_queue_explains_exactly_the_flagged_transactions(spark, awkward_data, out):
+    predictions = records(inference.score_holdout_saved_model(spark, awkward_data, out.path), "row_id")
+    published = values(csv_rows(f"{out.path}/reports/test_predictions"), "fraud_probability")
+    assert sorted(map(float, published)) == sorted(values(predictions, "fraud_probability"))
+    queue = records(inference.alert_review_queue(spark, awkward_data, out.path), "row_id")
+    assert queue and values(queue, "row_id") == [row["row_id"] for row in predictions if row["fraud_prediction"]]
+    holdout, lookups = clean_holdout(tables.holdout_messages(spark, awkward_data)), load_lookups(lookup_store(out))
+    cases = {row["row_id"]: row | {"case_id": 0} for row in records(transaction_features(holdout, lookups))}
+    nodes = [node for node in stored(awkward_data, "tree_nodes") if node["model_name"] == "boosted"]
+    rules = {rule["rule_id"]: rule["conditions"] for rule in stored(awkward_data, "candidate_rules")}
+    for row in queue:
+        case = cases[row["row_id"]]
+        contributions = brute_force.shapley_values(nodes, case)[1]
+        reasons = sorted(contributions, key=lambda name: (-round(contributions[name], 9), name))[:3]
+        assert (row["reasons"], row["contributions"]) == (reasons, pytest.approx([*map(contributions.get, reasons)]))
+        assert row["rule_ids"] == sorted(no for no, bounds in rules.items() if brute_force.flagged(bounds, [case]))

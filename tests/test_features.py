@@ -1,5 +1,6 @@
 """Feature semantics on hand-made rows, leakage, and the shape of the plans."""
 
+import re
 from functools import partial
 
 import pytest
@@ -12,9 +13,11 @@ from txnrisk.features.card_history import with_card_history
 from txnrisk.features.card_state import CardState
 from txnrisk.features.history import split_history
 from txnrisk.features.lookups import fit_lookups, load_lookups
+from txnrisk.features.skew import feature_skew
 from txnrisk.features.tables import scoring_features, training_features
 from txnrisk.operators.cleaning import clean_holdout, clean_training
-from txnrisk.runtime import materialize
+from txnrisk.plans.features import training_serving_skew
+from txnrisk.runtime import materialize, small_frame
 from txnrisk.schema import CATEGORY_FEATURES
 from txnrisk.sources import tables
 from txnrisk.sources.output import OutputFolder
@@ -117,12 +120,42 @@ def test_the_lookup_join_splits_a_dominant_card(spark, out, configure):
     assert "skew=true" in executed_plan(cards.with_card_lookup(rows, lookup, cards.STORED_RECENCY))
 
 
+def test_a_few_cards_are_looked_up_in_their_own_buckets(history, out):
+    lookups, one_card = fit_lookups(history, out), materialize(history.dropna(subset="saltedhash").limit(1))
+    narrowed = lookups.bucketed(out / "buckets").narrowed_to(one_card)
+    assert_same_rows(narrowed.pairs, lookups.narrowed_to(one_card).pairs)
+    assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d\)", executed_plan(narrowed.cards))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_skew_by_hand(spark):
+    schema = "euramount double, channel string"
+    training = small_frame(spark, [(1, "web"), (2, "web"), (3, "web"), (4, "pos"), (None, None)], schema)
+    served = {"val": small_frame(spark, [(3.0000001, "web"), (9, "app")], schema), "test": training.limit(0)}
+    found = records(feature_skew(training, served, ["euramount", "channel"]), "feature", "split_name")
+    assert [tuple(row.values()) for row in found] == [
+        ("channel", "test", 5, 0, 0.2, None, None, None, None),
+        ("channel", "val", 5, 2, 0.2, 0, None, None, 0.5),
+        ("euramount", "test", 5, 0, 0.2, None, 2.5, None, None),
+        ("euramount", "val", 5, 2, 0.2, 0, 2.5, pytest.approx(6.00000005, abs=1e-12), 0.5),
+    ]
+
+
+def test_every_feature_has_a_skew_row_even_without_data(spark, empty_data):
+    rows = records(training_serving_skew(spark, empty_data))
+    assert len(rows) == 2 * 47 and {(row["n_train"], row["distance"]) for row in rows} == {(0, None)}
+
+
 def test_a_delivery_counts_once_however_often_it_is_merged(spark, history, awkward_data, out, monkeypatch):
     delivery = materialize(clean_holdout(tables.holdout_messages(spark, awkward_data)))
-    state = CardState(out)
+    state, write_json = CardState(out), OutputFolder.write_json
     state.rebuild(history)
+
+    def stop_before_the_ledger(folder: OutputFolder, *rest) -> None:
+        return 1 / 0 if folder == out else write_json(folder, *rest)
+
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(OutputFolder, "write_json", lambda *arguments: 1 / 0)
+        patched.setattr(OutputFolder, "write_json", stop_before_the_ledger)
         state.merge(delivery, "march")
     assert_same_rows(state.read().drop("change"), cards.card_lookup(history))
     state.merge(delivery, "march")

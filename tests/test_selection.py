@@ -6,11 +6,10 @@ import pytest
 from tests import brute_force
 from tests.builders import QUICK_LEARNERS
 from tests.support import csv_rows, labelled_cases, records, stored, values
-from txnrisk.catalog import FeatureCatalog
 from txnrisk.models import tuning, validation
 from txnrisk.models.learners import Boosted
 from txnrisk.models.saved import FraudModel
-from txnrisk.models.selection import Design, val_avg_precisions
+from txnrisk.models.selection import Design, fit_weighted, val_avg_precisions
 from txnrisk.models.stacking import stack_members
 from txnrisk.operators.metrics import first_best
 from txnrisk.operators.splits import labelled
@@ -127,25 +126,48 @@ def test_learning_curve(spark, awkward_data):
     assert (rows[5]["test_mean"], rows[5]["test_std"]) == pytest.approx((np.mean(expected), np.std(expected)))
 
 
-def test_trials_differ_and_cover_their_ranges():
-    trials = [trial for family in tuning.draw_trials(tuning.SearchBudget()) for trial in family]
-    assert len({trial.settings() for trial in trials}) == 100
+@pytest.mark.usefixtures("quick_learners")
+def test_the_winner_gets_a_learning_curve_per_fold(spark, awkward_data, out):
+    rows = records(training.winner_learning_curve(spark, awkward_data, out.path), "n_fit", "fold")
+    design = Design.of_cases(tables.cases(spark, awkward_data), tables.feature_catalog(spark, awkward_data))
+    precisions = val_avg_precisions(design, fit_weighted(design, QUICK_LEARNERS))
+    assert set(values(rows, "model")) == {first_best(precisions)}
+    cases = labelled_cases(awkward_data, "train")
+    sizes = [len(time_blocks(cases)[0][0]) * (7 + 9 * step) // 70 for step in range(8)]
+    assert [(row["n_fit"], row["n_fit_fraud"], row["n_test"], row["n_test_fraud"]) for row in rows] == [
+        (size, sum(values(cases[:size], "is_fraud")), len(tested), sum(values(tested, "is_fraud")))
+        for size in sizes
+        for _, tested in time_blocks(cases)
+    ]
+    largest = csv_rows(f"{out.path}/reports/learning_curve")[-1]
+    assert float(largest["test_std"]) == pytest.approx(np.std(values(rows[-3:], "test_avg_precision")))
+
+
+def test_all_fifty_trials_differ_and_cover_their_ranges():
+    trials = tuning.draw_trials(tuning.SearchBudget())
     for model, ranges in tuning.RANGES.items():
         own = [trial for trial in trials if trial.model == model]
         assert [trial.trial_no for trial in own] == list(range(1, 51))
+        assert len({trial.learning_rate for trial in own}) == 50
         for name, span in {**ranges, "n_rounds": tuning.SearchBudget.n_rounds}.items():
             drawn = [getattr(trial, name) for trial in own]
-            assert span.low <= min(drawn) <= span.at(0.2) <= span.at(0.8) <= max(drawn) <= span.high
+            assert span.low <= min(drawn) <= span.at(0.02) <= span.at(0.98) <= max(drawn) <= span.high
 
 
-def test_a_trial_that_shares_a_fit_scores_like_a_fit_of_its_own(spark, awkward_data):
-    cases, catalog = tables.cases(spark, awkward_data), FeatureCatalog()
+def test_the_search_scores_each_trial_and_saves_both_refitted_winners(spark, awkward_data, out):
+    cases, catalog = tables.cases(spark, awkward_data), tables.feature_catalog(spark, awkward_data)
+    budget = tuning.SearchBudget(n_trials=3, n_rounds=tuning.Range(4, 20))
+    rows = records(training.hyperparameter_search(spark, awkward_data, out.path, budget), "model", "trial_no")
     folds = validation.time_fold_designs(labelled(cases, "train"), catalog)
-    budget = tuning.SearchBudget(n_trials=4, trials_per_fit=2, n_rounds=tuning.Range(4, 30))
-    rows = records(tuning.tune_boosters(Design.of_cases(cases, catalog), folds, budget).table, "model", "trial_no")
-    shorter = Boosted(tuning.draw_trials(budget)[0][0].settings())
-    alone = [val_avg_precisions(fold, {"own": shorter.fit(fold.train)})["own"] for fold in folds.values()]
+    first = Boosted(tuning.draw_trials(budget)[0].settings())
+    alone = [val_avg_precisions(fold, {"own": first.fit(fold.train)})["own"] for fold in folds.values()]
     assert rows[0]["mean_avg_precision"] == pytest.approx(np.mean(alone))
-    for own in (rows[:4], rows[4:]):
-        assert the_best(own) == max(own, key=lambda row: round(row["mean_avg_precision"], 10))
+    for own in (rows[:3], rows[3:]):
+        best = the_best(own)
+        assert best == max(own, key=lambda row: round(row["mean_avg_precision"], 10))
         assert [row["val_avg_precision"] is not None for row in own] == values(own, "is_best")
+        model = FraudModel.load(out / "models" / f"{best['model']}_tuned")
+        assert model.notes.items() <= best.items() and len(model.classifier.roots) == best["n_rounds"]
+        scored = records(model.score(labelled(cases, "val"), "is_fraud"))
+        precision = brute_force.average_precision(values(scored, "fraud_probability"), values(scored, "is_fraud"))
+        assert best["val_avg_precision"] == pytest.approx(precision)

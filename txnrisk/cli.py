@@ -6,12 +6,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.catalog import FeatureCatalog
 from txnrisk.models.tuning import SearchBudget
+from txnrisk.operators.calibration import METHODS
+from txnrisk.operators.thresholds import ThresholdPolicy
 from txnrisk.plans import cleaning, evaluation, features, inference, model_run, preparation, rules, splits, training
+from txnrisk.rules.mining import MiningOptions
 from txnrisk.session import build_session
 from txnrisk.sources.output import OutputFolder
 from txnrisk.streaming.alerts import raise_rule_alerts
@@ -32,6 +36,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _from_flags[Options](kind: type[Options], args: argparse.Namespace) -> Options:
+    """The options whose flags were given, and the defaults for the rest."""
+    given = {field.name: getattr(args, field.name) for field in fields(kind)}
+    return kind(**{name: value for name, value in given.items() if value is not None})
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     catalog = FeatureCatalog.from_table(spark.read.parquet(args.catalog)) if args.catalog else FeatureCatalog()
     options = model_run.RunOptions(
@@ -39,18 +49,28 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         search=SearchBudget(n_trials=args.tune) if args.tune else None,
         exact_neighbours=not args.approximate_neighbours,
         explain=not args.no_shapley,
+        calibration=args.calibration,
+        multi_line=not args.single_line_csv,
+        policy=_from_flags(ThresholdPolicy, args),
+        rules=_from_flags(MiningOptions, args),
     )
     model_run.run_model(spark, args.train, args.holdout, args.out, catalog, options)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    model_run.score_with_run(spark, args.run, args.messages, args.out)
+    model_run.score_delivery(spark, args.run, args.messages, args.out, multi_line=not args.single_line_csv)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.name]
-    outputs = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
-    OutputFolder(spark, args.out).write_table("result", job(spark, args.data, **outputs)).show(truncate=40)
+    offered = {
+        "out_dir": args.out,
+        "run_dir": args.run,
+        "policy": _from_flags(ThresholdPolicy, args),
+        "rule_options": _from_flags(MiningOptions, args),
+    }
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    OutputFolder(spark, args.out).write_table("result", job(spark, args.data, **taken)).show(truncate=40)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,7 +90,19 @@ def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", required=True, help="folder for the outputs")
 
-    run = commands.add_parser("run", parents=[output], help="train, choose and calibrate a model, and predict")
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument("--single-line-csv", action="store_true", help="no value spans lines, so files can be split")
+    business = argparse.ArgumentParser(add_help=False)
+    business.add_argument("--recall-targets", type=float, nargs="+", help="recall levels to report thresholds for")
+    business.add_argument("--operating-recall", type=float, help="share of frauds that predictions should catch")
+    business.add_argument("--betas", type=float, nargs="+", help="weights of recall against precision")
+    business.add_argument("--missed-fraud-cost", type=float, help="price of a missed fraud")
+    business.add_argument("--false-alert-cost", type=float, help="price of a false alert")
+    business.add_argument("--rule-depths", dest="depths", type=int, nargs="+", help="depths of the trees behind rules")
+    business.add_argument("--min-leaf-rows", type=int, help="fewest training rows that a mined rule may rest on")
+    business.add_argument("--rules-without", dest="without", nargs="*", help="features kept from half of these trees")
+
+    run = commands.add_parser("run", parents=[output, csv, business], help="train, choose, calibrate and predict")
     run.add_argument("--train", required=True, help="labelled messages, as CSV or *.parquet")
     run.add_argument("--holdout", required=True, help="messages to predict, as CSV or *.parquet")
     run.add_argument("--catalog", help="Parquet table with the features' order and display names")
@@ -78,16 +110,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--tune", type=int, nargs="?", const=SearchBudget.n_trials, metavar="TRIALS", help="tune boosters")
     run.add_argument("--approximate-neighbours", action="store_true", help="oversample from near, not nearest, frauds")
     run.add_argument("--no-shapley", action="store_true", help="skip the Shapley reports")
+    run.add_argument("--calibration", choices=METHODS, default="isotonic", help="sigmoid suits few validation frauds")
     run.set_defaults(execute=_run)
 
-    score = commands.add_parser("score", parents=[output], help="predict with the model of an earlier run")
+    score = commands.add_parser("score", parents=[output, csv], help="predict with the model of an earlier run")
     score.add_argument("--run", required=True, help="output folder of that run")
     score.add_argument("--messages", required=True, help="messages to predict, as CSV or *.parquet")
     score.set_defaults(execute=_score)
 
-    job = commands.add_parser("job", parents=[output], help="run a single job on a folder of Parquet tables")
+    job = commands.add_parser("job", parents=[output, business], help="run a single job on a folder of Parquet tables")
     job.add_argument("name", choices=jobs(), metavar="name", help="one of: %(choices)s")
     job.add_argument("--data", required=True, help="folder with the input tables")
+    job.add_argument("--run", help="output folder of an earlier run, for score_with_run")
     job.set_defaults(execute=_job)
 
     inbox = argparse.ArgumentParser(add_help=False, parents=[output])

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.sql import literal
+from txnrisk.functions.vectors import map_vectors
 from txnrisk.models.logistic import LinearModel
-from txnrisk.models.scoring import Classifier, score
+from txnrisk.models.scoring import Classifier
 from txnrisk.models.stacking import Stack
 from txnrisk.models.trees import TreeEnsemble, node_table
-from txnrisk.operators.calibration import TOLERANCE, IsotonicMap
+from txnrisk.operators.calibration import TOLERANCE, CalibrationMap, restore_map
 from txnrisk.operators.metrics import ALERT_SCORE
 from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.schema import TREE_NODES
@@ -22,7 +23,7 @@ from txnrisk.sources.output import OutputFolder
 
 def with_prediction(scored: DataFrame, threshold: float = ALERT_SCORE) -> DataFrame:
     """Add `fraud_prediction`: 1 where fraud_probability reaches the threshold."""
-    return scored.selectExpr("*", f"int(fraud_probability >= {literal(threshold - TOLERANCE)}) as fraud_prediction")
+    return scored.selectExpr("*", f"int(fraud_probability >= {literal(threshold)}) as fraud_prediction")
 
 
 def saved_trees(folder: OutputFolder) -> DataFrame:
@@ -36,23 +37,30 @@ class FraudModel:
 
     preprocessor: Preprocessor
     classifier: Classifier
-    calibration: IsotonicMap | None = None
+    calibration: CalibrationMap | None = None
     threshold: float = ALERT_SCORE
     notes: dict = field(default_factory=dict)
 
-    def probabilities(self, vectors: np.ndarray) -> np.ndarray:
-        """The chance of fraud for each preprocessed vector, calibrated if the model is."""
-        raw = self.classifier.probabilities(vectors)
-        return self.calibration(raw) if self.calibration else raw
+    def decide(self, cases: DataFrame, *keep: str) -> DataFrame:
+        """For rows with feature columns: `keep`, the raw score, fraud_probability, fraud_prediction and threshold."""
+        vectors = self.preprocessor.transform(cases, *keep)
+        both = vectors.withColumn("both", map_vectors(cases.sparkSession, self._raw_and_calibrated, F.col("features")))
+        scored = both.selectExpr(*keep, "both[0] as score", "both[1] as fraud_probability")
+        # Interpolating a calibration can round a probability to just below the threshold that it stands for.
+        decided = with_prediction(scored, self.threshold - (TOLERANCE if self.calibration else 0))
+        return decided.withColumn("threshold", F.lit(self.threshold))
 
     def score(self, cases: DataFrame, *keep: str) -> DataFrame:
-        """The columns in `keep` and the fraud_probability of rows with feature columns."""
-        scores = score(self.preprocessor.transform(cases, *keep), {"model": self})
-        return scores.selectExpr(*keep, "score as fraud_probability")
+        """The columns in `keep` and the fraud_probability, calibrated if the model is."""
+        return self.decide(cases, *keep).select(*keep, "fraud_probability")
 
     def predict(self, cases: DataFrame, *keep: str) -> DataFrame:
         """Like `score`, with the fraud_prediction at the model's threshold."""
-        return with_prediction(self.score(cases, *keep), self.threshold)
+        return self.decide(cases, *keep).select(*keep, "fraud_probability", "fraud_prediction")
+
+    def _raw_and_calibrated(self, vectors: np.ndarray) -> np.ndarray:
+        raw = self.classifier.probabilities(vectors)
+        return np.column_stack([raw, self.calibration(raw) if self.calibration else raw])
 
     def save(self, folder: OutputFolder) -> None:
         """Write `model.json` and the node table `trees`; no pickled code is involved."""
@@ -94,5 +102,5 @@ class FraudModel:
                 return Stack(bases, LinearModel(**described["meta"]))
             return LinearModel(**described["model"])
 
-        calibration = document["calibration"] and IsotonicMap(**document["calibration"])
+        calibration = document["calibration"] and restore_map(document["calibration"])
         return cls(preprocessor, restore(document["classifier"]), calibration, document["threshold"], document["notes"])

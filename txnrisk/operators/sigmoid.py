@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Generator
-from typing import NamedTuple
+from dataclasses import astuple, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -26,7 +26,8 @@ _LOSS_TERMS = {
 }
 
 
-class SigmoidMap(NamedTuple):
+@dataclass(frozen=True)
+class SigmoidMap:
     """The map from a score to 1 / (1 + exp(-(slope * score + intercept)))."""
 
     slope: float
@@ -66,10 +67,10 @@ def fit_sigmoids(scores: DataFrame) -> dict[str, SigmoidMap]:
     return fitted
 
 
-def fit_sigmoid(scores: DataFrame) -> SigmoidMap:
-    """The map for a single model's (score, label). Without rows it gives 0.5 everywhere."""
+def fit_sigmoid(scores: DataFrame) -> tuple[float, float]:
+    """Slope and intercept for a single model's (score, label). Without rows both are 0."""
     fitted = fit_sigmoids(scores.selectExpr("'' as model_name", "score", "label as is_fraud"))
-    return fitted.get("", SigmoidMap(0.0, 0.0))
+    return astuple(fitted.get("", SigmoidMap(0.0, 0.0)))
 
 
 def _newton(summary: Row) -> Generator[tuple[float, ...], Row, SigmoidMap]:

@@ -11,8 +11,10 @@ from txnrisk.functions.sql import literal
 from txnrisk.models import comparison, reports, stacking
 from txnrisk.models.saved import with_prediction
 from txnrisk.models.scoring import score
-from txnrisk.operators import calibration, metrics
+from txnrisk.operators import calibration, metrics, thresholds
 from txnrisk.operators.binned_metrics import binned_ranking_metrics
+from txnrisk.operators.calibration import TOLERANCE
+from txnrisk.operators.thresholds import ThresholdPolicy
 from txnrisk.runtime import materialize, small_frame
 from txnrisk.sources import tables
 from txnrisk.sources.output import OutputFolder
@@ -22,13 +24,15 @@ def _usable(spark: SparkSession, data_dir: str, *split_names: str) -> DataFrame:
     return metrics.usable_scores(tables.score_log(spark, data_dir), *split_names)
 
 
-def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def evaluate_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: ThresholdPolicy = ThresholdPolicy()
+) -> DataFrame:
     """Ranking quality and confusion counts of every model on its train and validation scores.
 
     Also writes the validation class reports, all curve points and the recall operating points.
     """
     out = OutputFolder.for_job(spark, out_dir, "evaluate_models")
-    return reports.write_evaluation(_usable(spark, data_dir, "train", "val"), out / "reports")
+    return reports.write_evaluation(_usable(spark, data_dir, "train", "val"), out / "reports", policy)
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,22 +60,39 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_histogram(_usable(spark, data_dir, "val"))
 
 
-def recall_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def recall_thresholds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: ThresholdPolicy = ThresholdPolicy()
+) -> DataFrame:
     """Write each model's most precise threshold for catching 30% to 60% of the validation frauds."""
     out = OutputFolder.for_job(spark, out_dir, "recall_thresholds")
-    return reports.write_recall_summary(metrics.score_curve(_usable(spark, data_dir, "val")), out / "reports")
+    return reports.write_recall_summary(metrics.score_curve(_usable(spark, data_dir, "val")), out / "reports", policy)
 
 
-def fbeta_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fbeta_thresholds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: ThresholdPolicy = ThresholdPolicy()
+) -> DataFrame:
     """Write each model's best threshold when recall counts half, once or twice as much as precision."""
     out = OutputFolder.for_job(spark, out_dir, "fbeta_thresholds")
-    return reports.write_fbeta_thresholds(metrics.score_curve(_usable(spark, data_dir, "val")), out / "reports")
+    return reports.write_fbeta_thresholds(metrics.score_curve(_usable(spark, data_dir, "val")), out / "reports", policy)
 
 
-def cost_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cost_curve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: ThresholdPolicy = ThresholdPolicy()
+) -> DataFrame:
     """Write what each model's validation errors cost at fifty thresholds."""
     out = OutputFolder.for_job(spark, out_dir, "cost_curve")
-    return reports.write_cost_analysis(_usable(spark, data_dir, "val"), out / "reports")
+    return reports.write_cost_analysis(_usable(spark, data_dir, "val"), out / "reports", policy)
+
+
+def threshold_policy_backtest(
+    spark: SparkSession, data_dir: str, policy: ThresholdPolicy = ThresholdPolicy()
+) -> DataFrame:
+    """Set each model's thresholds by the policy on the earlier validation cases, and judge them on the later ones."""
+    halves, maps = calibration.calibrate_on_earlier_half(_usable(spark, data_dir, "val"))
+    calibrated = calibration.with_calibrated(halves, maps)
+    scores = materialize(calibrated.selectExpr("model_name", "val_half", "is_fraud", "calibrated as score"))
+    chosen = thresholds.policy_thresholds(scores.where("val_half = 'calibration'"), policy, TOLERANCE)
+    return thresholds.backtest(chosen, scores.where("val_half = 'evaluation'"), policy, TOLERANCE)
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,13 +103,29 @@ def isotonic_calibration(spark: SparkSession, data_dir: str, out_dir: str | None
     return calibration.with_calibrated(halves, maps).select("model_name", "case_id", "val_half", "score", "calibrated")
 
 
+def sigmoid_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Like `isotonic_calibration`, with a smooth two-parameter map that suits periods with few frauds.
+
+    Also writes the reliability curve and Brier score of the later half, before and after.
+    """
+    out = OutputFolder.for_job(spark, out_dir, "sigmoid_calibration")
+    halves, maps = calibration.calibrate_on_earlier_half(_usable(spark, data_dir, "val"), "sigmoid")
+    (out / "models").write_json("calibrations.json", {name: asdict(fitted) for name, fitted in maps.items()})
+    calibrated = calibration.with_calibrated(halves, maps)
+    report = calibration.reliability_report(calibrated)
+    (out / "reports").write_report("calibration_report", report, "model_name", "stage", "bin")
+    return calibrated.select("model_name", "case_id", "val_half", "score", "calibrated")
+
+
 def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reliability curve and Brier score before and after calibration, on cases that it never saw."""
     halves, maps = calibration.calibrate_on_earlier_half(_usable(spark, data_dir, "val"))
     return calibration.reliability_report(calibration.with_calibrated(halves, maps))
 
 
-def calibrate_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def calibrate_and_predict(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: ThresholdPolicy = ThresholdPolicy()
+) -> DataFrame:
     """Pick the best model, calibrate it, set its threshold for 50% recall and decide on the test cases.
 
     Without a validation fraud, or without a case to calibrate on, nothing is decided and the outputs are empty.
@@ -98,7 +135,7 @@ def calibrate_and_predict(spark: SparkSession, data_dir: str, out_dir: str | Non
     winner = comparison.best_model(metrics.usable_scores(log, "val"))
     own = log.where(log.model_name == winner)
     halves, maps = calibration.calibrate_on_earlier_half(metrics.usable_scores(own, "val"))
-    threshold = reports.choose_threshold(calibration.with_calibrated(halves, maps), out / "reports")
+    threshold = reports.choose_threshold(calibration.with_calibrated(halves, maps), out / "reports", policy)
     decision = {"model_name": winner, "threshold": threshold, "calibration": asdict(maps[winner]) if maps else None}
     (out / "models").write_json("decision.json", decision)
     if threshold is None:
@@ -108,7 +145,8 @@ def calibrate_and_predict(spark: SparkSession, data_dir: str, out_dir: str | Non
         tests = metrics.valid_scores(own.select("case_id", "model_name", "split_name", "score"), "test")
         calibrated = calibration.with_calibrated(tests, maps)
         scored = calibrated.selectExpr("case_id", "model_name", "calibrated as fraud_probability")
-        predictions = materialize(with_prediction(scored, threshold).withColumn("threshold", F.lit(threshold)))
+        decided = with_prediction(scored, threshold - TOLERANCE)
+        predictions = materialize(decided.withColumn("threshold", F.lit(threshold)))
     (out / "reports").write_csv("test_predictions", predictions)
     return predictions
 

@@ -8,7 +8,9 @@ from txnrisk.features import card_history, cards, categories
 from txnrisk.features.card_history import with_card_history
 from txnrisk.features.card_state import CardState
 from txnrisk.features.history import fit_on_all_history, split_history
+from txnrisk.features.inputs import stored_sources
 from txnrisk.features.lookups import AMOUNT_CAP_QUANTILE
+from txnrisk.features.skew import feature_skew
 from txnrisk.features.tables import scoring_features, training_features
 from txnrisk.functions import row_features
 from txnrisk.functions.sql import named, with_columns
@@ -47,12 +49,21 @@ def build_scoring_features(spark: SparkSession, data_dir: str, out_dir: str | No
         spark,
         {
             "val": lambda: write_features("val", history.val),
-            "test": lambda: write_features("test", materialize(holdout)),
+            "test": lambda: write_features("test", stored_sources(holdout, keep=("row_id", "label"))),
         },
     )
     return written["val"].unionByName(written["test"])
 
 
+def training_serving_skew(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far each feature, as served from lookups to validation and holdout rows, lies from its training values."""
+    out = OutputFolder.for_job(spark, out_dir, "training_serving_skew")
+    history = split_history(tables.training_messages(spark, data_dir), out)
+    holdout = stored_sources(clean_holdout(tables.holdout_messages(spark, data_dir)), keep=["row_id"])
+    served = {name: scoring_features(rows, history.lookups) for name, rows in (("val", history.val), ("test", holdout))}
+    return feature_skew(training_features(history.train, history.lookups), served, history.lookups.features)
+
+
 def fit_lookup_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save all that scoring needs from the whole history; returns one row that describes the saved store."""
     out = OutputFolder.for_job(spark, out_dir, "fit_lookup_store")

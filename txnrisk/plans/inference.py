@@ -5,25 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.features.history import fit_on_all_history
+from txnrisk.functions.vectors import vector_of
 from txnrisk.models import shapley
 from txnrisk.models.imported import BOOSTED, FOREST, ImportedModel
-from txnrisk.models.inference import predict_transactions, publish_predictions
+from txnrisk.models.inference import IDENTITY_COLUMNS, publish_predictions, transaction_features
 from txnrisk.models.scoring import score
 from txnrisk.models.shapley import TreeExplainer
 from txnrisk.models.trees import top_features
 from txnrisk.operators.cleaning import clean_holdout
-from txnrisk.runtime import spread
+from txnrisk.rules.conditions import collect_rules, fired_rules
+from txnrisk.runtime import materialize, spread
 from txnrisk.sources import tables
 from txnrisk.sources.output import OutputFolder
 
 
+def _holdout_and_model(spark: SparkSession, data_dir: str, out: OutputFolder) -> tuple[DataFrame, ImportedModel]:
+    """The features of the holdout transactions, from lookups that are saved first, and the boosted model."""
+    lookups = fit_on_all_history(tables.training_messages(spark, data_dir), out)
+    model = ImportedModel.load(tables.tree_nodes(spark, data_dir), BOOSTED, lookups.features)
+    return transaction_features(clean_holdout(tables.holdout_messages(spark, data_dir)), lookups), model
+
+
 def score_holdout_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the holdout messages, score them with the saved boosted model and write `test_predictions`."""
     out = OutputFolder.for_job(spark, out_dir, "score_holdout_saved_model")
-    lookups = fit_on_all_history(tables.training_messages(spark, data_dir), out)
-    model = ImportedModel.load(tables.tree_nodes(spark, data_dir), BOOSTED, lookups.features)
-    holdout = clean_holdout(tables.holdout_messages(spark, data_dir))
-    return publish_predictions(predict_transactions(holdout, lookups, model), out / "reports")
+    features, model = _holdout_and_model(spark, data_dir, out)
+    return publish_predictions(model.predict(features, *IDENTITY_COLUMNS), out / "reports")
+
+
+def alert_review_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the analysts' queue of the holdout transactions that the saved boosted model flags.
+
+    Each comes with the three features that raised its score most, and with the candidate rules that agree.
+    """
+    out = OutputFolder.for_job(spark, out_dir, "alert_review_queue")
+    features, model = _holdout_and_model(spark, data_dir, out)
+    flagged = materialize(model.predict(features, *features.columns).where("fraud_prediction = 1"))
+    shown, rules = (*IDENTITY_COLUMNS, "fraud_probability"), collect_rules(tables.candidate_rules(spark, data_dir))
+    vectors = spread(flagged).withColumn("features", vector_of(model.features))
+    queue = TreeExplainer(model.trees, model.features).with_reasons(fired_rules(vectors, rules, *shown, "features"))
+    return (out / "tables").write_table("review_queue", queue.select(*shown, "reasons", "contributions", "rule_ids"))
 
 
 def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
