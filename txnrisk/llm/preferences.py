@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.runtime import materialize
+
 SIDES = ("chosen", "rejected")
 
 
@@ -70,7 +72,9 @@ def format_preferences(
     parts = aligned.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("turn", *SIDES))).alias("turns")
     )
-    forks = aligned.where("not (chosen <=> rejected)").groupBy("conv_id").agg(F.min("turn").alias("fork_turn"))
+    differing = aligned.where("not (chosen <=> rejected)")
+    # Stored, so that adaptive execution can split the join at a conversation with very many parts.
+    forks = materialize(differing.groupBy("conv_id").agg(F.min("turn").alias("fork_turn")))
 
     def text_of(turns: Column) -> Column:
         return F.array_join(F.transform(turns, template.render), "")
