@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(edges.where("child != parent"))
     unsettled = not edges.isEmpty()
     while unsettled:
-        lowest = edges.groupBy("child").agg(F.min("parent").alias("lowest"))
+        # Stored, so that adaptive execution can split the joins at a node with very many links.
+        lowest = materialize(edges.groupBy("child").agg(F.min("parent").alias("lowest")))
         handed_over = edges.join(lowest, "child").selectExpr(
             "if(parent = lowest, child, parent) as child", "lowest as parent", "parent != lowest as moved"
         )

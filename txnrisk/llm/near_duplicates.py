@@ -6,6 +6,8 @@ No step lists the pairs within a bucket, so a group of copies may be of any size
 2. Each member of a bucket is compared with the bucket's smallest id, its pivot, on their full sets.
 3. A bucket whose members are now all connected holds no further link that matters. The members of the other
    buckets go through an exact prefix filter, which finds every remaining link between different groups.
+
+Aggregates are stored before they are joined back, because only then can adaptive execution split a hot key.
 """
 
 from __future__ import annotations
@@ -52,13 +54,15 @@ def near_duplicate_groups(
     documents = texts(docs, id_col, text_col)
     banding, bar = Banding.for_threshold(threshold, max_miss), Fraction(threshold).limit_denominator(10_000)
     signatures = materialize(_signatures(documents, shingle_words, banding))
-    representatives = signatures.where("n_shingles > 0").groupBy(SET_DIGEST).agg(F.min("doc_id").alias("stand_in"))
+    equal_sets = signatures.where("n_shingles > 0").groupBy(SET_DIGEST)
+    representatives = materialize(equal_sets.agg(F.min("doc_id").alias("stand_in")))
     distinct_sets = signatures.join(representatives.selectExpr("stand_in as doc_id"), "doc_id", "left_semi")
 
-    candidates = materialize(_pivot_pairs(materialize(distinct_sets.select("doc_id", "halves")), banding))
+    candidates = materialize(_pivot_pairs(distinct_sets.select("doc_id", "halves"), banding))
     sets = materialize(_sets_of(_ids_in(candidates), documents, shingle_words))
     components = connected_components(_confirmed(candidates, sets, bar))
-    further = materialize(_confirmed(_prefix_pairs(_unsettled(candidates, components, sets), bar), sets, bar))
+    unsettled = _unsettled(candidates, components, sets)
+    further = materialize(_confirmed(_prefix_pairs(unsettled, bar), unsettled.drop("component"), bar))
     if not further.isEmpty():
         components = connected_components(further.union(components))
 
@@ -95,8 +99,9 @@ def _table_keys(signatures: DataFrame, banding: Banding) -> DataFrame:
 
     A half that no other document has can't be part of a shared key, so such halves are left out beforehand.
     """
+    # An outer explode adds no filter to this branch, which can therefore share its shuffle with the join below.
     lonely = (
-        signatures.selectExpr("doc_id", "posexplode(halves) as (slot, half)")
+        signatures.selectExpr("doc_id", "posexplode_outer(halves) as (slot, half)")
         .groupBy("half")
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("slot").alias("slot"))
         .where("n = 1")
@@ -108,10 +113,13 @@ def _table_keys(signatures: DataFrame, banding: Banding) -> DataFrame:
         collection = f"slice(halves, {first_slot + 1}, {banding.half_keys})"
         return f"filter({collection}, (half, i) -> bit_get(coalesce(lonely, 0L), {first_slot} + i) = 0)"
 
+    shared_halves = materialize(
+        signatures.join(lonely, "doc_id", "left").selectExpr(
+            "doc_id", f"{shared(0)} as firsts", f"{shared(banding.half_keys)} as seconds"
+        )
+    )
     return (
-        signatures.join(lonely, "doc_id", "left")
-        .selectExpr("doc_id", f"{shared(0)} as firsts", f"{shared(banding.half_keys)} as seconds")
-        .selectExpr("doc_id", "explode(firsts) as first", "seconds")
+        shared_halves.selectExpr("doc_id", "explode(firsts) as first", "seconds")
         .selectExpr("doc_id", "first", "explode(seconds) as second")
         .selectExpr("doc_id", "xxhash64(first, second) as key")
     )
@@ -121,7 +129,7 @@ def _pivot_pairs(signatures: DataFrame, banding: Banding) -> DataFrame:
     """Distinct pairs (doc_id, other_id) of a bucket's member and that bucket's pivot."""
     keys = _table_keys(signatures, banding)
     pivots = keys.groupBy("key").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n")).where("n > 1")
-    return keys.join(pivots, "key").where("doc_id != other_id").select("doc_id", "other_id").distinct()
+    return keys.join(materialize(pivots), "key").where("doc_id != other_id").select("doc_id", "other_id").distinct()
 
 
 def _ids_in(pairs: DataFrame) -> DataFrame:
@@ -159,7 +167,7 @@ def _unsettled(candidates: DataFrame, components: DataFrame, sets: DataFrame) ->
     """Rows (doc_id, shingles, component) of the documents that share a pivot with one of another component."""
     members = _with_component(candidates, components, "doc_id", "component")
     mixed = members.groupBy("other_id").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    open_members = members.join(mixed, "other_id", "left_semi").select("doc_id", "component").distinct()
+    open_members = members.join(materialize(mixed), "other_id", "left_semi").select("doc_id", "component").distinct()
     return materialize(sets.join(open_members, "doc_id"))
 
 
@@ -173,7 +181,7 @@ def _prefix_pairs(members: DataFrame, bar: Fraction) -> DataFrame:
     frequencies = entries.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
     prefixes = materialize(
-        entries.join(frequencies, "shingle")
+        entries.join(materialize(frequencies), "shingle")
         .select("shingle", "doc_id", "component", "size", F.row_number().over(commonest_first).alias("remaining"))
         .where(f"remaining * {bar.denominator}L >= size * {bar.numerator}L")
     )
@@ -189,7 +197,7 @@ def _prefix_pairs(members: DataFrame, bar: Fraction) -> DataFrame:
         .where("n_components > 1")
     )
     hopeful = _suffices(F.col("remaining"), F.col("size"), F.col("least_size"), bar)
-    holders = materialize(prefixes.join(contested, "shingle").where(hopeful))
+    holders = materialize(prefixes.join(materialize(contested), "shingle").where(hopeful))
     # A shingle's largest component is kept off one side, so its members are never paired with each other.
     pairs = holders.where("component != majority").alias("a").join(holders.alias("b"), "shingle")
     return (
