@@ -8,6 +8,8 @@ A null text counts as empty, nulls in other columns pass through, and an empty t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from txnrisk.llm.corpus import one_row_per_id
 from txnrisk.llm.near_duplicates import near_duplicate_groups
 from txnrisk.llm.substrings import remove_repeated_passages
 from txnrisk.runtime import broadcast_if_small, materialize, spread
+from txnrisk.session import build_session
 from txnrisk.sources.output import OutputFolder
 
 
@@ -72,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 def _documents(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs, "doc_id", "text")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.out)
