@@ -22,12 +22,13 @@ Columns = Mapping[str, Any]
 def one_row_per_id(rows: DataFrame, id_col: str, value_col: str) -> DataFrame:
     """Drop rows without an id, and of rows that share an id keep one with the greatest `value_col`.
 
-    Repeats are looked for in the id column alone, so a table without any is never shuffled whole.
+    Ties go to the row whose JSON sorts last. Repeats are looked for in the id column alone, so a table without
+    any is never shuffled whole.
     """
     rows = rows.where(F.col(id_col).isNotNull())
     if rows.select(F.col(id_col).alias("id")).groupBy("id").count().where("count > 1").isEmpty():
         return rows
-    winner = F.max_by(F.struct("*"), F.struct(value_col))
+    winner = F.max_by(F.struct("*"), F.struct(value_col, F.to_json(F.struct("*"))))
     return rows.groupBy(F.col(id_col).alias("id")).agg(winner.alias("row")).select("row.*")
 
 

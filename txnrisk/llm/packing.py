@@ -2,7 +2,7 @@
 
 A level array counts the open windows by how full they are. Each document goes to the level that leaves the
 smallest sum of squared counts, which keeps gaps of all sizes on offer for later documents. The rule is online,
-so every partition packs its documents as it reads them, and nothing is shuffled.
+so every partition packs its own documents in one sweep, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -115,8 +115,8 @@ def pack_documents(
     A document is its ids by the `tokenizers` file, then `end_id`. One that exceeds `capacity` is cut into full
     windows and a remainder. The open windows are closed at the end of a partition, or when there are `max_open`
     of them; with `top_up` a few more documents are then cut, so that at most one window is left with padding.
-    Sequence ids are unique but not consecutive, and depend on the input's partitions: store the result before
-    using it twice.
+    Sequence ids are unique but not consecutive. Each partition is packed in the order of its ids, so a task that
+    is run again packs alike.
 
     A null or empty text is the end id alone. Missing and repeated ids, other columns and empty tables follow the
     rules of the package.
@@ -141,7 +141,7 @@ def pack_documents(
 
     ship_package(spark)
     schema = ", ".join([*(f"{name} long" for name in PIECE_NUMBERS), "ids array<int>"])
-    return texts(docs, id_col, text_col).mapInArrow(pack, schema)
+    return texts(docs, id_col, text_col).sortWithinPartitions("doc_id").mapInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 1024) -> DataFrame:

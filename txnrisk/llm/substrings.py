@@ -90,7 +90,8 @@ def remove_repeated_passages(
     marked = documents.join(_recurring_anchors(documents, anchoring), "doc_id")
     with_ranges = documents.join(_repeated_ranges(marked, anchoring), "doc_id", "left")
     cut = text_function(_cut, "n_words long, n_removed long, removed array<struct<start: int, end: int>>, text string")
-    return with_ranges.select("doc_id", cut("text", "ranges").alias("cut")).select("doc_id", "cut.*")
+    # A later filter can't be pushed through a generator, where it would cut every text a second time.
+    return with_ranges.select("doc_id", F.inline(F.array(cut("text", "ranges"))))
 
 
 def _per_document(rows: DataFrame, name: str, *fields: str) -> DataFrame:
@@ -126,7 +127,9 @@ def _recurring_anchors(documents: DataFrame, anchoring: Anchoring) -> DataFrame:
         F.max("state").over(same_key) == RECURS_IN_PART
     )
     learnt = F.when(is_mixed, RECURS_IN_PART).when(F.count("*").over(same_key) > 1, RECURS_WHOLE).otherwise(0)
-    anchors = map_portions(documents, find, "key long, context long, place int, state byte, doc_id long")
+    # A task that is run again must form the same portions, or it would choose other speakers.
+    in_order = documents.sortWithinPartitions("doc_id")
+    anchors = map_portions(in_order, find, "key long, context long, place int, state byte, doc_id long")
     recurring = anchors.withColumn("state", F.col("state").bitwiseOR(learnt)).where("state > 0")
     return _per_document(recurring, "anchors", "place", "state")
 
