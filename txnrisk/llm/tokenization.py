@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +21,7 @@ MAY_BEGIN_WHITE_SPACE = byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 # In tokenizer files these bytes stand for themselves; the others are written as U+0100 and on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The larger a portion, the smaller its share of distinct words.
-TOKENIZING_PORTION_BYTES = 1 << 23
+TOKENIZING_PORTION_BYTES = 1 << 22
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -53,7 +52,6 @@ def joined_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return lists_of(lists.values, lists.offsets.to_numpy()[offsets])
 
 
-@lru_cache(maxsize=2)
 def load_encoder(definition: str) -> Encoder:
     """A function from texts to their ids, given the content of a `tokenizers` file.
 

@@ -29,7 +29,7 @@ SEPARATORS = byte_set(bytes(code for code in range(128) if not chr(code).isalnum
 OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 # A token that is too rare to judge is judged by its longest known stem, written as in "stupi*".
 STEM_LENGTHS = (4, 5, 6, 7)
-COUNTING_PORTION_BYTES = 1 << 22
+COUNTING_PORTION_BYTES = 1 << 21
 COPY_BANDING = Banding(half_keys=3, minhashes=3)
 # Stands in for K where no clean training text has a segment to measure it on.
 DEFAULT_K = 0.01

@@ -62,7 +62,9 @@ def portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[sl
     """Consecutive ranges of rows that exceed `portion_bytes` by at most one text, which bounds working memory."""
     begins = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(begins // portion_bytes, prepend=-1)).tolist()
-    return (slice(first, last) for first, last in pairwise([*firsts, len(texts)]))
+    yield from (slice(first, last) for first, last in pairwise([*firsts, len(texts)]))
+    # Python workers outlive their tasks, and Arrow would keep each one at its peak size.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
