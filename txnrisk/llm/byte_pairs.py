@@ -13,27 +13,36 @@ import json
 import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
 
 from txnrisk.llm.corpus import Columns, map_portions, texts
-from txnrisk.llm.tokenization import SPLIT_PATTERN, TOKENIZING_PORTION_BYTES, by_distinct_chunks, joined_lists, strings
-from txnrisk.llm.words import lists_of, offsets_of
+from txnrisk.llm.tokenization import TOKENIZING_PORTION_BYTES, joined_lists, split_by_pattern, strings
+from txnrisk.llm.words import Words, byte_set, lists_of
+from txnrisk.runtime import materialize
 
 # Spark searches a map key by key, so the ranks are dealt into many small maps by a checksum of their bytes.
 RANKS_PER_MAP = 4
 # The fold takes time in the square of a word's length. Longer words, such as gene sequences, go to tiktoken.
 MAX_FOLDED_BYTES = 512
+PLACE_BITS = (2 * MAX_FOLDED_BYTES).bit_length()
+NO_RANK = (1 << 31 - PLACE_BITS) - 1
 FOLDED_WORDS_PER_TASK = 50_000
+LOOKUP_PORTION_BYTES = 1 << 21
+
+
+class _FrequentWords(NamedTuple):
+    """Rows (word, ids), in the order of the words' hashes."""
+
+    hashes: np.ndarray
+    encoded: pa.Table
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -62,6 +71,8 @@ class BytePairCodec:
     def __post_init__(self) -> None:
         if any(bytes([code]) not in self.ranks for code in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
+        if max(self.ranks.values()) >= NO_RANK:
+            raise ValueError(f"ranks must be below {NO_RANK}")
 
     @classmethod
     def from_file(cls, path: str) -> BytePairCodec:
@@ -86,108 +97,113 @@ class BytePairCodec:
         return _let(_literal(maps, "array<map<string, int>>"), with_ranks)
 
     def decode(self, ids: Column | str) -> Column:
-        """The bytes of a list of ids; null for a null list. Unknown and null ids add nothing."""
+        """The binary pieces of a list of ids, end to end; null for a null list. Unknown and null ids add nothing."""
         tokens = {rank: token for token, rank in self.ranks.items()}
         return join_pieces(ids, [tokens.get(rank, b"") for rank in range(max(tokens) + 1)])
 
     def encode(
-        self, docs: DataFrame, *, frequent_words: int = 500_000, id_col: str = "doc_id", text_col: str = "text"
+        self, docs: DataFrame, *, frequent_words: int = 1 << 20, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
         """Return (doc_id, ids) for every document: the ids that tiktoken gives without special tokens.
 
-        The `frequent_words` commonest words are encoded beforehand and broadcast. That number changes the cost
-        only, never the result. A null or empty text has no ids. Missing and repeated document ids, other columns
-        and empty tables follow the rules of the package.
+        Up to `frequent_words` of the commonest words are encoded beforehand and broadcast. That number changes the
+        cost only, never the result. A null or empty text has no ids. Missing and repeated document ids, other
+        columns and empty tables follow the rules of the package.
         """
         documents = texts(docs, id_col, text_col)
         shared = docs.sparkSession.sparkContext.broadcast((self._frequent(documents, frequent_words), self.ranks))
+        pa.default_memory_pool().release_unused()
         looked_up = map_portions(
             documents,
             lambda batch: {"doc_id": batch["doc_id"], **_look_up(batch["text"], *shared.value)},
             "doc_id long, runs array<array<int>>, gaps array<int>, rare array<string>",
-            TOKENIZING_PORTION_BYTES,
+            LOOKUP_PORTION_BYTES,
         )
 
         def fill_gaps(folded: Column) -> Column:
-            return F.flatten(F.zip_with("runs", "gaps", lambda run, gap: F.coalesce(F.concat(run, folded[gap]), run)))
+            return F.zip_with("runs", "gaps", lambda run, gap: F.array(run, F.coalesce(folded[gap], F.array())))
 
-        return looked_up.select("doc_id", _let(F.transform("rare", self.encode_word), fill_gaps).alias("ids"))
+        filled = _let(F.transform("rare", self.encode_word), fill_gaps)
+        return looked_up.select("doc_id", F.flatten(F.flatten(filled)).alias("ids"))
 
-    def _frequent(self, documents: DataFrame, n_words: int) -> pa.Table:
-        """The (word, ids) of the commonest words, but for those longer than any token, which bounds its size."""
-        longest = max(map(len, self.ranks))
+    def _frequent(self, documents: DataFrame, max_words: int) -> _FrequentWords:
+        """The commonest words with their ids, but for those longer than any token, which bounds the size."""
         counted = map_portions(documents, _count_words, "word string, n long", TOKENIZING_PORTION_BYTES)
-        totals = counted.where(F.octet_length("word") <= longest).groupBy("word").agg(F.sum("n").alias("n"))
-        commonest = totals.where("n > 1").orderBy(F.desc("n"), "word").limit(n_words)
-        spread_out = commonest.repartition(1 + n_words // FOLDED_WORDS_PER_TASK)
-        return spread_out.select("word", self.encode_word(F.col("word")).alias("ids")).toArrow().combine_chunks()
+        short = counted.where(F.octet_length("word") <= max(map(len, self.ranks)))
+        # Counts are compared on a logarithmic scale, whose few hundred levels show where to cut without a sort.
+        levels = materialize(short.groupBy("word").agg(F.expr("floor(8 * log2(sum(n))) as level")).where("level > 0"))
+        sizes = dict(levels.groupBy("level").count().collect())
+        fitting = [level for level in sizes if sum(n for other, n in sizes.items() if other >= level) <= max_words]
+        n_tasks = 2 + sum(map(sizes.get, fitting)) // FOLDED_WORDS_PER_TASK
+        commonest = levels.where(F.col("level").isin(fitting)).repartition(n_tasks)
+        encoded = commonest.select("word", self.encode_word(F.col("word")).alias("ids")).toArrow()
+        hashes = pa.chunked_array(map(_hashes, encoded["word"].chunks), pa.uint64()).to_numpy()
+        return _FrequentWords(np.sort(hashes), encoded.take(hashes.argsort()))
 
 
 def _fold_merges(digits: Column, rank_of: Callable[[Column], Column]) -> Column:
     """Merge a word that is given as two hexadecimal digits per byte.
 
-    The state holds the `cuts` between the parts, with both ends, and the `ranks` of all neighbouring pairs. A word
+    The state has one number per cut between parts, the word's ends included: the rank of the two parts that meet
+    there, then the place. Its minimum is thus the cut to remove next, or the first end if no pair has a rank. A word
     that is a token needs no merging, so any other is done after two steps fewer than it has bytes.
     """
-    n_bytes = F.shiftright(F.length(digits), 1)
-
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(digits, start + 1, end - start))
-
-    def merge(cuts: Column, ranks: Column, pair: Column) -> Column:
-        with_left = rank_between(F.get(cuts, pair - 2), cuts[pair + 1])
-        with_right = rank_between(cuts[pair - 1], F.get(cuts, pair + 2))
-        before, after = F.slice(ranks, 1, pair - 1), F.slice(ranks, pair + 3, F.size(ranks))
-        ranks = F.concat(before, F.array(with_left, with_right), after)
-        return F.struct(F.array_remove(cuts, cuts[pair]).alias("cuts"), ranks.alias("ranks"))
-
-    def step(state: Column, _: Column) -> Column:
-        best = F.array_position(state.ranks, F.array_min(state.ranks)).cast("int") - 1
-        return _let(best, lambda pair: F.when(pair.isNull(), state).otherwise(merge(state.cuts, state.ranks, pair)))
-
-    def ids(state: Column) -> Column:
-        ends = F.slice(state.cuts, 2, F.size(state.cuts))
-        return F.transform(ends, lambda end, part: rank_between(state.cuts[part], end))
-
-    # Each cut has the rank of the two parts that meet there; the two ends have none.
-    cuts = F.sequence(F.lit(0), F.length(digits), F.lit(2))
-    ranks = F.transform(cuts, lambda cut: F.when((cut > 0) & (cut < F.length(digits)), rank_between(cut - 2, cut + 2)))
-    single_bytes = F.struct(cuts.alias("cuts"), ranks.alias("ranks"))
-    merged = F.aggregate(F.array_repeat(F.lit(0), n_bytes - 2), single_bytes, step, ids)
-    return F.when(rank_of(digits).isNull(), merged).otherwise(F.array(rank_of(digits)))
+    no_rank, n_bytes = F.lit(NO_RANK), F.shiftright(F.length(digits), 1)
+
+    def place(cut: Column) -> Column:
+        return cut.bitwiseAND((1 << PLACE_BITS) - 1)
+
+    def between(start: Column, end: Column) -> Column:
+        return F.substring(digits, start + 1, end - start)
 
+    def ranked(keys: Column, places: Column) -> Column:
+        return F.zip_with(keys, places, lambda key, at: F.shiftleft(F.coalesce(rank_of(key), no_rank), PLACE_BITS) + at)
 
-def _split(originals: pa.Array) -> tuple[pa.Array, pa.ListArray]:
-    """The distinct matches of the split pattern, and each text as a list of their numbers."""
-    find_all = regex.compile(SPLIT_PATTERN).findall
-    exact = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    def remove(cuts: Column, number: Column) -> Column:
+        far_left, left, right, far_right = (place(F.get(cuts, number + away)) for away in (-3, -2, 0, 1))
+        neighbours = ranked(F.array(between(far_left, right), between(left, far_right)), F.array(left, right))
+        return F.concat(F.slice(cuts, 1, number - 2), neighbours, F.slice(cuts, number + 2, MAX_FOLDED_BYTES))
 
-    def matches(chunk: str) -> list[str]:
-        # `regex` knows letters that are newer than tiktoken's tables, unlike the slower engine of `tokenizers`.
-        is_settled = chunk.isascii() or chunk.replace("\n", "").isprintable()
-        return find_all(chunk) if is_settled else [word for word, _ in exact(chunk)]
+    def step(cuts: Column, _: Column) -> Column:
+        best = F.array_position(cuts, F.array_min(cuts)).cast("int")
+        return _let(best, lambda number: F.when(number == 1, cuts).otherwise(remove(cuts, number)))
 
-    def words_of(chunks: pa.Array) -> pa.ListArray:
-        found = list(map(matches, strings(chunks)))
-        words = pa.array(chain.from_iterable(found), pa.string()).dictionary_encode()
-        return lists_of(words, offsets_of(np.fromiter(map(len, found), np.int64)))
+    def ids(cuts: Column) -> Column:
+        parts = F.transform(F.slice(cuts, 2, MAX_FOLDED_BYTES), lambda end, no: between(place(cuts[no]), place(end)))
+        return F.transform(parts, rank_of)
 
-    split = by_distinct_chunks(originals, words_of)
-    return split.values.dictionary, lists_of(split.values.indices, split.offsets)
+    places = F.sequence(F.lit(0), F.length(digits), F.lit(2))
+    pairs = F.transform(places, lambda at: F.when((at > 0) & (at < F.length(digits)), F.substring(digits, at - 1, 4)))
+    merged = F.aggregate(F.array_repeat(F.lit(0), n_bytes - 2), ranked(pairs, places), step, ids)
+    return F.when(rank_of(digits).isNull(), merged).otherwise(F.array(rank_of(digits)))
 
 
 def _count_words(batch: pa.RecordBatch) -> Columns:
-    words, numbers = _split(batch["text"])
-    return {"word": words, "n": np.bincount(numbers.values.to_numpy(), minlength=len(words))}
+    words, _ = split_by_pattern(batch["text"])
+    return {"word": words.dictionary, "n": np.bincount(words.indices.to_numpy())}
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return Words.of(words, byte_set(b"")).hashes
 
 
-def _look_up(originals: pa.Array, frequent: pa.Table, ranks: Mapping[bytes, int]) -> Columns:
-    """Per text: `runs` of known ids, its distinct `rare` words, and which of these fills each of the `gaps`."""
-    words, split = _split(originals)
-    known = pa.concat_tables([frequent, _merge_overlong(words, ranks).cast(frequent.schema)])
-    ids = known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
-    numbers, firsts = split.values.to_numpy(), split.offsets.to_numpy()
+def _known_ids(words: pa.Array, frequent: _FrequentWords, ranks: Mapping[bytes, int]) -> pa.ListArray:
+    """The ids of the frequent words and of those that are too long for the fold; null for the others."""
+    places = frequent.hashes.searchsorted(_hashes(words))
+    nearest = frequent.encoded.take(pa.array(places, mask=places == len(frequent.hashes)))
+    ids = pc.if_else(pc.equal(nearest["word"], words), nearest["ids"], None).combine_chunks()
+    is_overlong = pc.greater(pc.binary_length(words), MAX_FOLDED_BYTES)
+    if not is_overlong.true_count:
+        return ids
+    merge = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=dict(ranks), special_tokens={}).encode_ordinary
+    overlong = strings(pc.if_else(is_overlong, words, None))
+    return pc.coalesce(ids, pa.array((word and merge(word) for word in overlong), ids.type))
 
+
+def _look_up(originals: pa.Array, frequent: _FrequentWords, ranks: Mapping[bytes, int]) -> Columns:
+    """Per text: its distinct `rare` words, `runs` of known ids, and the `gaps` between these as numbers in `rare`."""
+    words, firsts = split_by_pattern(originals)
+    ids, numbers = _known_ids(words.dictionary, frequent, ranks), words.indices.to_numpy()
     gaps = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False)[numbers])
     first_gaps = np.searchsorted(gaps, firsts)
     owners = np.repeat(np.arange(len(originals)), np.diff(first_gaps))
@@ -197,15 +213,5 @@ def _look_up(originals: pa.Array, frequent: pa.Table, ranks: Mapping[bytes, int]
     return {
         "runs": lists_of(runs, first_gaps + np.arange(len(firsts))),
         "gaps": lists_of((fillers - first_rare[owners]).astype(np.int32), first_gaps),
-        "rare": lists_of(words.take(rare & 0xFFFFFFFF), first_rare),
+        "rare": lists_of(words.dictionary.take(rare & 0xFFFFFFFF), first_rare),
     }
-
-
-def _merge_overlong(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.Table:
-    """The (word, ids) of the words that are too long for the fold."""
-    overlong = words.filter(pc.greater(pc.binary_length(words), MAX_FOLDED_BYTES))
-    ids = []
-    if len(overlong):
-        whole_words = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=dict(ranks), special_tokens={})
-        ids = map(whole_words.encode_ordinary, strings(overlong))
-    return pa.table({"word": overlong, "ids": pa.array(ids, pa.list_(pa.int32()))})

@@ -5,19 +5,20 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers
 
-from txnrisk.llm.words import byte_set, cut_at, lists_of, portions, utf8
+from txnrisk.llm.words import cut_at, lists_of, portions, utf8
 
 # How byte-level vocabularies split a text into words before any merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The first bytes, in UTF-8, of all white space and of the ASCII controls.
-MAY_BEGIN_WHITE_SPACE = byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+LETTER, NUMBER, BLANK, OTHER = range(4)
 # In tokenizer files these bytes stand for themselves; the others are written as U+0100 and on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The larger a portion, the smaller its share of distinct words.
@@ -31,20 +32,58 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def by_distinct_chunks(texts: pa.Array, expand: Encoder) -> pa.ListArray:
-    """Cut texts into chunks, `expand` each distinct chunk into a list, and join these lists again per text.
+def split_by_pattern(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All matches of `SPLIT_PATTERN`, end to end, and the offsets of each text's matches among them.
 
-    Cuts are made before a space that is followed by something else than white space. A match of `SPLIT_PATTERN`
-    always begins there, and the matches on either side don't depend on the other side.
+    Where a match begins follows from the kinds of the characters around it, so all texts are split at once.
     """
     data, offsets = utf8(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[offsets] = True
-    is_cut[spaces[~MAY_BEGIN_WHITE_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = cut_at(data, cuts).dictionary_encode()
-    return joined_lists(expand(chunks.dictionary).take(chunks.indices), np.searchsorted(cuts, offsets))
+    data = np.append(data, np.zeros(4, np.uint8))
+    kinds, is_text_start = _kinds(data), np.zeros(len(data), bool)
+    is_text_start[offsets] = True
+    is_cut = is_text_start | (kinds != np.roll(kinds, 1))
+
+    # White space gives up its last character before anything else, and if that is a space it joins what follows.
+    after_blank = np.flatnonzero(is_cut[1:] & ~is_text_start[1:] & (kinds[:-1] == BLANK)) + 1
+    last_blank = after_blank - 1
+    for _ in range(2):
+        last_blank -= data[last_blank] & 0xC0 == 0x80
+    is_cut[last_blank], is_cut[after_blank] = True, data[last_blank] != ord(" ")
+
+    apostrophes = np.flatnonzero(is_cut & (data == ord("'")))
+    for ending in CONTRACTIONS:
+        places = apostrophes[:, None] + np.arange(1, len(ending) + 1)
+        found = apostrophes[((data[places] == list(ending)) & ~is_text_start[places]).all(axis=1)]
+        is_cut[found + 1], is_cut[found + 1 + len(ending)] = False, True
+
+    cuts = np.flatnonzero(is_cut[: offsets[-1] + 1])
+    return cut_at(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8, the kind of its character. The last three bytes must be padding."""
+    kinds = np.frombuffer(bytearray(data).translate(bytes(_kind(chr(code)) for code in range(256))), np.uint8)
+    leads = np.flatnonzero(data >= 0xC0)
+    widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    packed = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))[leads] & (1 << 8 * widths) - 1
+    distinct = pa.array(packed).dictionary_encode()
+    characters = (code.to_bytes(4, "little").decode(errors="replace")[0] for code in distinct.dictionary.to_pylist())
+    found = np.fromiter(map(_kind, characters), np.uint8)[distinct.indices.to_numpy()]
+    for place in range(4):
+        kinds[leads[widths > place] + place] = found[widths > place]
+    return kinds
+
+
+@cache
+def _kind(character: str) -> int:
+    """Asks `tokenizers`, whose Unicode tables are those of tiktoken; Python's are of another version."""
+    classes = {LETTER: r"\p{L}", NUMBER: r"\p{N}", BLANK: r"\s"}
+    return next((kind for kind, pattern in classes.items() if not _eraser(pattern)(character)), OTHER)
+
+
+@cache
+def _eraser(pattern: str) -> Callable[[str], str]:
+    return normalizers.Replace(Regex(pattern), "").normalize_str
 
 
 def joined_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
@@ -56,12 +95,17 @@ def load_encoder(definition: str) -> Encoder:
     """A function from texts to their ids, given the content of a `tokenizers` file.
 
     No special tokens are added, and their names in a text are ordinary text. A plain byte-level vocabulary is
-    run on distinct chunks by the faster engine of tiktoken, which gives the same ids.
+    run on distinct words by the faster engine of tiktoken, which gives the same ids.
     """
     ids = pa.list_(pa.int32())
     if ranks := _merge_ranks(json.loads(definition)):
         encode = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        return lambda texts: by_distinct_chunks(texts, lambda chunks: pa.array(map(encode, strings(chunks)), ids))
+
+        def by_distinct_words(texts: pa.Array) -> pa.ListArray:
+            words, offsets = split_by_pattern(texts)
+            return joined_lists(pa.array(map(encode, strings(words.dictionary)), ids).take(words.indices), offsets)
+
+        return by_distinct_words
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
