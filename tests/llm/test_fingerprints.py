@@ -19,7 +19,7 @@ def test_roots_are_equal_just_for_equal_texts(spark):
     rows = records(fingerprint_documents(documents(spark, texts)), "doc_id")
     pairs = {(row["fingerprint"], text or "") for row, text in zip(rows, texts, strict=True)}
     assert len(pairs) == len(dict(pairs)) == len({text or "" for text in texts})
-    assert [sum(row["tree"]["paragraph_sizes"]) for row in rows] == [len(text or "") for text in texts]
+    assert [sum(row["tree"]["sentence_sizes"]) for row in rows] == [len(text or "") for text in texts]
 
 
 def test_an_insertion_into_a_long_text_is_located_and_leaves_other_sections_alone(spark):
@@ -36,6 +36,17 @@ def test_an_insertion_into_a_long_text_is_located_and_leaves_other_sections_alon
     assert len(before) > 500 and len(before - after) == 1
 
 
+def test_an_edit_within_a_paragraph_is_narrowed_to_its_sentence(spark):
+    old = ["It rains. Is it cold? Stay in!", "下雨了。很冷。别出门", "...so. One two\n"]
+    new = ["It rains. Is it warm now? Stay in!", "下雨了。不冷。别出门", "...so. One\ntwo\n"]
+    found = changes(spark, old, new)
+    for texts, side, expected in (
+        (old, "removed", ["Is it cold? ", "很冷。", "One two\n"]),
+        (new, "added", ["Is it warm now? ", "不冷。", "One\ntwo\n"]),
+    ):
+        assert [texts[no][span["start"] : span["end"]] for no in range(3) for span in found[no][side]] == expected
+
+
 def test_likeness_is_the_unchanged_share(spark):
     old = ["same", "aa\nbb\ncc\n", "x\nx\nx\n", "a\nb\n", None, "dropped"]
     new = ["same", "aa\nBB\ncc\n", "x\n", "b\na\n", "new"]

@@ -1,11 +1,13 @@
 """Merkle trees over the paragraphs and sections of a text.
 
-Equal roots mean equal texts. Where roots differ, only the sections that differ are opened, and their changed
-paragraphs locate the edits. Comparing takes the two trees alone, so old texts needn't be kept.
+Equal roots mean equal texts. Where roots differ, only the sections that differ are opened, and of those only the
+changed paragraphs, whose sentences locate the edits. Comparing takes the two trees alone, so old texts needn't be
+kept.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
@@ -23,8 +25,12 @@ from txnrisk.runtime import ship_package
 
 DIGEST_BYTES = 16
 MEAN_SECTION_PARAGRAPHS = 8
-# The digests of a level lie end to end. A section's size is in paragraphs, a paragraph's in code points.
-TREE = "root string, sections binary, section_sizes array<int>, paragraphs binary, paragraph_sizes array<int>"
+SENTENCE = re.compile(r"(?=.)[^.!?。！？]*[.!?。！？]*\s*", re.DOTALL)
+# The digests of a level lie end to end. A node's size is the number of its children, a sentence's of its code points.
+TREE = (
+    "root string, sections binary, section_sizes array<int>, paragraphs binary, paragraph_sizes array<int>, "
+    "sentences binary, sentence_sizes array<int>"
+)
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -36,6 +42,8 @@ class Tree(NamedTuple):
     section_sizes: list[int]
     paragraphs: bytes
     paragraph_sizes: list[int]
+    sentences: bytes
+    sentence_sizes: list[int]
 
 
 def merkle_tree(text: Column | str) -> Column:
@@ -43,6 +51,7 @@ def merkle_tree(text: Column | str) -> Column:
 
     A paragraph is a line with its line break. A section ends at a blank line, and also after about one paragraph
     in eight, chosen by its content: long texts get sections without markup, and an insertion moves no other border.
+    A sentence runs through the next full stop, question or exclamation mark and the white space after it.
     """
 
     def grow(portion: pa.Array) -> Columns:
@@ -60,9 +69,9 @@ def fingerprint_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col:
 def compare_trees(old: Column | str, new: Column | str) -> Column:
     """A struct (likeness, removed, added) for two trees; a null tree counts as that of the empty text.
 
-    `removed` and `added` are the spans, in code points, of the paragraphs that only the old or the new text has.
+    `removed` and `added` are the spans, in code points, of the sentences that only the old or the new text has.
     `likeness` is the share of both texts outside these spans. Each root counts as one more code point, so only
-    equal texts reach 1. Of equal paragraphs, the earlier ones are matched first.
+    equal texts reach 1. Of equal nodes, the earlier ones are matched first.
     """
     result = StructType.fromDDL(f"likeness double, removed {SPANS}, added {SPANS}")
 
@@ -89,26 +98,36 @@ def _digest(content: bytes, level: bytes) -> bytes:
 
 def _tree(text: str) -> Tree:
     *lines, rest = text.split("\n")
-    paragraphs = [f"{line}\n" for line in lines] + [rest] * bool(rest)
-    leaves = [_digest(paragraph.encode(), b"paragraph") for paragraph in paragraphs]
+    paragraphs = [SENTENCE.findall(line) for line in [f"{line}\n" for line in lines] + [rest] * bool(rest)]
+    leaves = [b"".join([_digest(sentence.encode(), b"sentence") for sentence in own]) for own in paragraphs]
+    branches = [_digest(own, b"paragraph") for own in leaves]
     borders = [
         number
-        for number, (paragraph, leaf) in enumerate(zip(paragraphs, leaves), 1)
-        if leaf[0] % MEAN_SECTION_PARAGRAPHS == 0 or paragraph.isspace() or number == len(leaves)
+        for number, (sentences, branch) in enumerate(zip(paragraphs, branches), 1)
+        if branch[0] % MEAN_SECTION_PARAGRAPHS == 0 or sentences[0].isspace() or number == len(branches)
     ]
     ranges = list(pairwise([0, *borders]))
-    sections = b"".join(_digest(b"".join(leaves[first:end]), b"section") for first, end in ranges)
-    sizes = [end - first for first, end in ranges]
-    return Tree(_digest(sections, b"root").hex(), sections, sizes, b"".join(leaves), list(map(len, paragraphs)))
+    sections = b"".join(_digest(b"".join(branches[first:end]), b"section") for first, end in ranges)
+    return Tree(
+        root=_digest(sections, b"root").hex(),
+        sections=sections,
+        section_sizes=[end - first for first, end in ranges],
+        paragraphs=b"".join(branches),
+        paragraph_sizes=list(map(len, paragraphs)),
+        sentences=b"".join(leaves),
+        sentence_sizes=[len(sentence) for own in paragraphs for sentence in own],
+    )
 
 
 def _difference(old: Tree, new: Tree) -> tuple[float, list, list]:
     if old.root == new.root:
         return 1.0, [], []
-    sections = [_nodes(tree.sections, range(len(tree.section_sizes))) for tree in (old, new)]
-    paragraphs = [_paragraphs_of(tree, opened) for tree, opened in zip((old, new), _unmatched(*sections))]
-    removed, added = (_spans(tree, changed) for tree, changed in zip((old, new), _unmatched(*paragraphs)))
-    total = sum(old.paragraph_sizes) + sum(new.paragraph_sizes)
+    trees = old, new
+    changed = _unmatched(*(_nodes(tree.sections, range(len(tree.section_sizes))) for tree in trees))
+    changed = _unmatched(*(_children(own, tree.section_sizes, tree.paragraphs) for tree, own in zip(trees, changed)))
+    changed = _unmatched(*(_children(own, tree.paragraph_sizes, tree.sentences) for tree, own in zip(trees, changed)))
+    removed, added = map(_spans, trees, changed)
+    total = sum(old.sentence_sizes) + sum(new.sentence_sizes)
     return (total - sum(end - start for start, end in removed + added)) / (total + 2), removed, added
 
 
@@ -116,9 +135,9 @@ def _nodes(digests: bytes, numbers: Iterable[int]) -> dict[int, bytes]:
     return {number: digests[number * DIGEST_BYTES : (number + 1) * DIGEST_BYTES] for number in numbers}
 
 
-def _paragraphs_of(tree: Tree, sections: list[int]) -> dict[int, bytes]:
-    firsts = [0, *accumulate(tree.section_sizes)]
-    return _nodes(tree.paragraphs, (number for no in sections for number in range(firsts[no], firsts[no + 1])))
+def _children(parents: list[int], sizes: list[int], digests: bytes) -> dict[int, bytes]:
+    firsts = [0, *accumulate(sizes)]
+    return _nodes(digests, (number for no in parents for number in range(firsts[no], firsts[no + 1])))
 
 
 def _unmatched(old: dict[int, bytes], new: dict[int, bytes]) -> Iterator[list[int]]:
@@ -132,9 +151,9 @@ def _unmatched(old: dict[int, bytes], new: dict[int, bytes]) -> Iterator[list[in
         yield left_over
 
 
-def _spans(tree: Tree, paragraphs: list[int]) -> list[tuple[int, int]]:
-    starts, spans = [0, *accumulate(tree.paragraph_sizes)], []
-    for number in paragraphs:
+def _spans(tree: Tree, sentences: list[int]) -> list[tuple[int, int]]:
+    starts, spans = [0, *accumulate(tree.sentence_sizes)], []
+    for number in sentences:
         goes_on = spans and spans[-1][1] == starts[number]
         spans.append((spans.pop()[0] if goes_on else starts[number], starts[number + 1]))
     return spans
