@@ -115,6 +115,16 @@ def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, out):
     assert table.read().count() == 800 and table.read(matching=one_key).collect() == [(7,)]
 
 
+def test_a_merge_leaves_a_part_alone_that_spans_more_batches_than_followed_it(spark, out):
+    schema = "key string, n int"
+    table = UpsertTable(out, schema, ["key", "n"], max_parts=2)
+    for batch_no in range(6):
+        table.upsert(batch_no, small_frame(spark, [("a", batch_no)], schema))
+    written = [spark.read.parquet(f"{out.path}/batch-00000000{batch_no}").count() for batch_no in range(6)]
+    assert written == [1, 1, 3, 1, 2, 6]
+    assert sorted(n for _, n in table.read(before=5).collect()) == [0, 1, 2, 3, 4]
+
+
 def test_an_unfinished_batch_is_invisible(spark, out):
     table = AppendTable(out, "id bigint")
     table.append(0, spark.range(2))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +33,12 @@ def _read(folder: OutputFolder, schema: str, names: Sequence[str]) -> DataFrame:
     return folder.spark.read.schema(schema).parquet(*paths) if paths else small_frame(folder.spark, [], schema)
 
 
+def _n_settled(parts: Sequence[int], batch_no: int) -> int:
+    """How many of a bucket's oldest parts a merge leaves alone: those that span more batches than came after."""
+    spans = enumerate(pairwise([-1, *parts[:-1]]))
+    return next((place for place, (start, end) in spans if end - start <= batch_no - end), len(parts) - 1)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """Each batch has a folder of its own, which readers see only once it is complete."""
@@ -56,7 +63,9 @@ class UpsertTable:
 
     Rows are bucketed by the first key. Each batch also lists, for every bucket, the batches that hold its
     rows, so reading some keys opens only their buckets. A batch that would give a bucket more than `max_parts`
-    rewrites that bucket alone. Folders that the last two batches no longer list may be archived.
+    merges that bucket's newer parts. An old part joins in only once it would double its span of batches, so a
+    row is rewritten a logarithmic number of times. Files are sorted by `file_order`, which lets filters on those
+    columns skip row groups. Folders that the last two batches no longer list may be archived.
     """
 
     folder: OutputFolder
@@ -64,6 +73,7 @@ class UpsertTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ("batch_no desc",)
     max_parts: int = 16
+    file_order: Sequence[str] = ()
 
     def upsert(self, batch_no: int, changes: DataFrame) -> None:
         """Store the new and changed rows of one batch, replacing an earlier attempt at it."""
@@ -71,14 +81,16 @@ class UpsertTable:
         rows = changes.selectExpr("*", f"{batch_no}L as batch_no")
         crowded = {bucket for bucket, own in enumerate(parts) if len(own) >= self.max_parts}
         if crowded:
-            rows = materialize(rows)
-            crowded.intersection_update(buckets.touched_by(rows))
-            rows = self._winners(self._read_parts(parts, crowded).unionByName(rows))
-        buckets.write(rows, target)
+            rows, merged = materialize(rows), {}
+            for bucket in crowded.intersection(buckets.touched_by(rows)):
+                n_settled = _n_settled(parts[bucket], batch_no)
+                parts[bucket], merged[bucket] = parts[bucket][:n_settled], parts[bucket][n_settled:]
+            rows = self._winners(self._read_parts(merged).unionByName(rows))
+        buckets.write(rows, target, self.file_order)
         written = set(files.list_names(target.spark, target.path))
         for bucket, own in enumerate(parts):
             if f"bucket={bucket}" in written:
-                parts[bucket] = [batch_no] if bucket in crowded else [*own, batch_no]
+                own.append(batch_no)
         self.folder.write_json(f"{_batch_name(batch_no)}/{_PARTS}", parts)
         _commit(self.folder, batch_no)
 
@@ -96,7 +108,8 @@ class UpsertTable:
         """The rows that `read` chooses from, with their `batch_no`: all, or those in the buckets of `near`."""
         buckets, parts = self._layout(before)
         is_narrowed = near is not None and any(parts)
-        return self._read_parts(parts, buckets.touched_by(near) if is_narrowed else range(buckets.count))
+        wanted = buckets.touched_by(near) if is_narrowed else range(buckets.count)
+        return self._read_parts({bucket: parts[bucket] for bucket in wanted})
 
     def _layout(self, before: int | None) -> tuple[Buckets, list[list[int]]]:
         """The buckets, which the first batch fixes, and the batches that hold each one's rows."""
@@ -107,8 +120,8 @@ class UpsertTable:
         buckets = Buckets.as_configured(self.folder.spark, self.keys[0])
         return buckets, [[] for _ in range(buckets.count)]
 
-    def _read_parts(self, parts: Sequence[Sequence[int]], buckets: Iterable[int]) -> DataFrame:
-        names = [f"{_batch_name(number)}/bucket={bucket}" for bucket in buckets for number in parts[bucket]]
+    def _read_parts(self, parts: Mapping[int, Sequence[int]]) -> DataFrame:
+        names = [f"{_batch_name(number)}/bucket={bucket}" for bucket, own in parts.items() for number in own]
         return _read(self.folder, f"{self.schema}, batch_no bigint", names)
 
     def _winners(self, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,9 +35,10 @@ class Buckets:
         """The buckets in which the rows' keys lie."""
         return sorted(number for (number,) in rows.select(self.number).distinct().collect())
 
-    def write(self, rows: DataFrame, folder: OutputFolder) -> DataFrame:
+    def write(self, rows: DataFrame, folder: OutputFolder, file_order: Sequence[str] = ()) -> DataFrame:
         """Write folders `bucket=N` and return them as read back. A hot bucket is written by several tasks."""
         numbered = rows.withColumn("bucket", self.number)
-        writer = numbered.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "static")
+        arranged = numbered.hint("rebalance", "bucket").sortWithinPartitions("bucket", *file_order)
+        writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.parquet(folder.path, mode="overwrite", partitionBy="bucket")
         return folder.spark.read.schema(numbered.schema).parquet(folder.path)
