@@ -8,7 +8,7 @@ from txnrisk.features.card_history import strict_velocity, with_card_history
 from txnrisk.functions.row_features import AUTH_MICROS
 from txnrisk.functions.sql import DAY_MICROS, named
 from txnrisk.operators.cleaning import typed_messages
-from txnrisk.runtime import broadcast_if_small, materialize
+from txnrisk.runtime import broadcast_if_small, concurrently, materialize
 from txnrisk.schema import CARD, TRAINING_MESSAGES, VELOCITY_DAYS
 from txnrisk.sources.batch_tables import UpsertTable
 from txnrisk.sources.output import OutputFolder
@@ -20,47 +20,65 @@ _COUNTS = [f"card_txn_{days}d" for days in VELOCITY_DAYS]
 _FEATURES = f"struct({', '.join(_COUNTS)}, hours_since_last_txn)"
 _VELOCITY = (
     f"transactionid string, {CARD} string, authtimestamp timestamp, "
-    f"{', '.join(f'{name} bigint' for name in _COUNTS)}, hours_since_last_txn double"
+    f"{', '.join(f'{name} bigint' for name in _COUNTS)}, hours_since_last_txn double, auth_day bigint"
 )
+_REACH_MICROS = max(VELOCITY_DAYS) * DAY_MICROS
+_PREVIOUS_TIME = f"timestamp_micros({AUTH_MICROS} - bigint(rint(hours_since_last_txn * {DAY_MICROS // 24})))"
 
 
-def _payments_to_recount(arrived: DataFrame, versions: DataFrame) -> DataFrame:
+def _payments_to_recount(arrived: DataFrame, versions: DataFrame, last_times: DataFrame) -> DataFrame:
     """The arrived payments and the stored ones that they can see or change, with their `stored` features.
 
-    Of a card's payments beyond the longest window only the latest matters, for recency. They collapse into one row
-    before the shuffle, so the rows sorted per batch don't grow with the age of the table.
+    Of a card's payments beyond the longest window only the time of the latest matters, for recency. It follows
+    from the recency of the payment after it or, if there is none, is among `last_times`. So older days go unread.
     """
     starts = materialize(arrived.groupBy(CARD).agg(*named(first_arrival=f"min({AUTH_MICROS})")))
-    in_reach = f"{AUTH_MICROS} >= first_arrival - {max(VELOCITY_DAYS) * DAY_MICROS}"
+    n_cards, oldest = starts.selectExpr("count(*)", "coalesce(min(first_arrival), 0)").first()
+    recent = versions.where(f"auth_day >= {(oldest - _REACH_MICROS) // DAY_MICROS}")
+    bare_times = recent.selectExpr(CARD, f"{_PREVIOUS_TIME} as authtimestamp").unionByName(last_times)
+    in_reach = f"{AUTH_MICROS} >= first_arrival - {_REACH_MICROS}"
     payment = named(payment=f"if({in_reach}, struct(transactionid, authtimestamp), null)")
     return materialize(
-        versions.unionByName(arrived, allowMissingColumns=True)
-        .join(broadcast_if_small(starts, starts.count()), CARD)
+        recent.unionByName(arrived, allowMissingColumns=True)
+        .unionByName(bare_times, allowMissingColumns=True)
+        .join(broadcast_if_small(starts, n_cards), CARD)
+        .where(f"transactionid is not null or not ({in_reach})")
         .groupBy(CARD, "first_arrival", *payment)
         .agg(*named(authtimestamp="max(authtimestamp)", stored=f"max_by({_FEATURES}, batch_no)"))
         .select("payment.transactionid", CARD, "authtimestamp", "first_arrival", "stored")
     )
 
 
-def _new_and_corrected(arrived: DataFrame, versions: DataFrame) -> DataFrame:
-    recounted = with_card_history(_payments_to_recount(arrived, versions), strict_velocity)
+def _new_and_corrected(arrived: DataFrame, versions: DataFrame, last_times: DataFrame) -> DataFrame:
+    recounted = with_card_history(_payments_to_recount(arrived, versions, last_times), strict_velocity)
     changed = recounted.where(f"{AUTH_MICROS} >= first_arrival and not ({_FEATURES} <=> stored)")
-    return changed.drop("first_arrival", "stored")
+    day = f"({AUTH_MICROS} - pmod({AUTH_MICROS}, {DAY_MICROS})) div {DAY_MICROS} as auth_day"
+    return changed.drop("first_arrival", "stored").selectExpr("*", day)
 
 
 def track_card_velocity(spark: SparkSession, inbox: Inbox, out_dir: str) -> DataFrame:
     """Keep the velocity of every payment current, and return the table.
 
     A payment may be late by any amount, so no history can expire. The table itself serves as the history,
-    where keyed stream state would pile a busy card's payments into one value. Each batch reads only the
-    buckets, and recounts only the cards, that it touches.
+    where keyed stream state would pile a busy card's payments into one value. Each batch recounts only its own
+    cards. It reads only their buckets, and of those only the days from 30 before its oldest payment on.
     """
     out = OutputFolder(spark, out_dir)
-    table = UpsertTable(out / "card_velocity", _VELOCITY, [CARD, "transactionid", "authtimestamp"])
+    keys = [CARD, "transactionid", "authtimestamp"]
+    table = UpsertTable(out / "card_velocity", _VELOCITY, keys, file_order=["auth_day"])
+    latest = UpsertTable(out / "last_times", f"{CARD} string, authtimestamp timestamp", [CARD], ["authtimestamp desc"])
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         arrived = materialize(batch)
-        table.upsert(batch_no, _new_and_corrected(arrived, table.versions(before=batch_no, near=arrived)))
+
+        def recount() -> None:
+            versions, last_times = (own.versions(before=batch_no, near=arrived) for own in (table, latest))
+            table.upsert(batch_no, _new_and_corrected(arrived, versions, last_times.drop("batch_no")))
+
+        def note_last_times() -> None:
+            latest.upsert(batch_no, arrived.groupBy(CARD).agg(*named(authtimestamp="max(authtimestamp)")))
+
+        concurrently(spark, {"velocity": recount, "last_times": note_last_times})
 
     inbox.process(typed_messages(inbox.read(spark, TRAINING_MESSAGES).select(*PAYMENT)).dropna(), out, upsert)
-    return table.read()
+    return table.read().drop("auth_day")
