@@ -98,10 +98,19 @@ def test_each_of_five_thousand_levels_has_its_slot(spark):
     assert np.argwhere(vectors).tolist() == [[row, 1_250 * row] for row in range(4)]
 
 
+@pytest.mark.parametrize("exact", [True, False])
 @pytest.mark.parametrize("n_points", [1, 3])
-def test_few_points_get_all_the_others(spark, n_points):
+def test_few_points_get_all_the_others(spark, n_points, exact):
     points = dict(enumerate(np.arange(n_points, dtype=float)[:, None]))
-    assert_nearest(nearest_neighbours(points_table(spark, points)), points)
+    assert_nearest(nearest_neighbours(points_table(spark, points), exact=exact), points)
+
+
+def test_approximate_search_visits_more_cells_where_points_form_no_clusters(spark):
+    cloud = np.random.default_rng(6).normal(size=(1_500, 40))
+    fifth = [np.partition(np.linalg.norm(cloud - point, axis=1), 5)[5] for point in cloud]
+    found = records(nearest_neighbours(points_table(spark, dict(enumerate(cloud))), exact=False))
+    assert len(found) == 5 * len(cloud)
+    assert np.mean([row["distance"] <= fifth[row["case_id"]] + 1e-9 for row in found]) > 0.95
 
 
 def test_approximate_search_finds_nearly_all_neighbours(spark, medium_data):
