@@ -1,12 +1,14 @@
 """Shared storage, checked collects and SQL constants."""
 
 import math
+import weakref
 
 import pytest
 
 from tests.support import executed_plan
 from txnrisk import runtime
 from txnrisk.functions.sql import WIDE_PROJECTION, compiled_in_pieces, edges_reached, literal
+from txnrisk.models.logistic import LinearModel
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):
@@ -28,6 +30,15 @@ def test_concurrent_tasks_keep_their_keys_and_pass_on_errors(spark):
         runtime.concurrently(spark, {"fine": lambda: 1, "broken": lambda: 1 / 0})
 
 
+def test_a_model_is_broadcast_once_and_released_with_the_model(spark):
+    model, other = LinearModel([1.0], 0.0), LinearModel([2.0], 0.0)
+    shared = weakref.ref(runtime.broadcast_once(spark, model))
+    assert runtime.broadcast_once(spark, model) is shared()
+    assert runtime.broadcast_once(spark, other).value == other
+    del model
+    assert shared() is None
+
+
 def test_constants_reach_spark_unchanged(spark):
     constants = ["it's", "a\\b", "${env:HOME}", "商店\n", "", -1e-300, 0.1 + 0.2, math.inf, -(2**63), True, None]
     assert list(spark.range(1).selectExpr(*map(literal, constants)).first()) == constants

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.runtime import ship_package
+from txnrisk.runtime import broadcast_once, ship_package
 
 
 def vector_of(columns: Iterable[str]) -> Column:
@@ -31,16 +31,16 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def map_vectors(spark: SparkSession, function: Callable[[np.ndarray], np.ndarray], vectors: Column) -> Column:
-    """Apply a matrix-to-matrix function to a vector column.
+def map_vectors(spark: SparkSession, function: Callable[..., np.ndarray], vectors: Column, *models: object) -> Column:
+    """Apply `function(*models, matrix)`, which returns a matrix, to a vector column.
 
-    The function is broadcast together with the model it is bound to, whose size is set by its parameters.
+    Each model, whose size is set by its parameters, is sent to the executors once, however often it is applied.
     """
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(function)
+    shared = [broadcast_once(spark, model) for model in models]
 
     @F.arrow_udf("array<double>")
     def apply_model(batch: pa.Array) -> pa.Array:
-        return from_matrix(shared.value(to_matrix(batch)))
+        return from_matrix(function(*(model.value for model in shared), to_matrix(batch)))
 
     return apply_model(vectors)

@@ -44,8 +44,8 @@ class FraudModel:
     def decide(self, cases: DataFrame, *keep: str) -> DataFrame:
         """For rows with feature columns: `keep`, the raw score, fraud_probability, fraud_prediction and threshold."""
         vectors = self.preprocessor.transform(cases, *keep)
-        both = vectors.withColumn("both", map_vectors(cases.sparkSession, self._raw_and_calibrated, F.col("features")))
-        scored = both.selectExpr(*keep, "both[0] as score", "both[1] as fraud_probability")
+        both = map_vectors(cases.sparkSession, FraudModel._raw_and_calibrated, F.col("features"), self)
+        scored = vectors.withColumn("both", both).selectExpr(*keep, "both[0] as score", "both[1] as fraud_probability")
         # Interpolating a calibration can round a probability to just below the threshold that it stands for.
         decided = with_prediction(scored, self.threshold - (TOLERANCE if self.calibration else 0))
         return decided.withColumn("threshold", F.lit(self.threshold))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -28,9 +27,13 @@ def probability_matrix(classifiers: Sequence[Classifier], vectors: np.ndarray) -
 
 def score(vectors: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
     """Replace `features` by one row of model_name and score per classifier, all in one pass over the rows."""
-    apply_all = partial(probability_matrix, list(classifiers.values()))
+
+    def apply_all(*arguments) -> np.ndarray:
+        *models, matrix = arguments
+        return probability_matrix(models, matrix)
+
     keep = vectors.drop("features").columns
-    scores = F.posexplode(map_vectors(vectors.sparkSession, apply_all, F.col("features"))).alias("_place", "score")
-    return vectors.select(*keep, scores).selectExpr(
+    scores = map_vectors(vectors.sparkSession, apply_all, F.col("features"), *classifiers.values())
+    return vectors.select(*keep, F.posexplode(scores).alias("_place", "score")).selectExpr(
         *keep, f"string({array_of(classifiers)}[_place]) as model_name", "score"
     )

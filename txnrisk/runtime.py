@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import tempfile
 import threading
+import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,7 +14,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,6 +30,7 @@ MAX_CONCURRENT_JOBS = 8
 
 _setup_lock = threading.RLock()
 _applications_with_package: set[str] = set()
+_model_broadcasts: dict[tuple[str, int], Broadcast] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -74,6 +76,16 @@ def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
 
 
+def broadcast_once(spark: SparkSession, model: Value) -> Broadcast[Value]:
+    """The broadcast of an unchanging model, which all its uses share for as long as the model lives."""
+    key = spark.sparkContext.applicationId, id(model)
+    with _setup_lock:
+        if key not in _model_broadcasts:
+            weakref.finalize(model, _model_broadcasts.pop, key, None)
+            _model_broadcasts[key] = spark.sparkContext.broadcast(model)
+        return _model_broadcasts[key]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few computed rows, such as one per model, into a DataFrame without starting a job."""
     struct = StructType.fromDDL(schema)
