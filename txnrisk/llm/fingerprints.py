@@ -11,14 +11,17 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_digest
 
 from txnrisk.llm.corpus import Columns, text_function, texts
 from txnrisk.runtime import ship_package
@@ -33,6 +36,8 @@ TREE = (
 )
 SPANS = "array<struct<start: long, end: long>>"
 
+Nodes = dict[int, bytes | int]
+
 
 class Tree(NamedTuple):
     """The fields of `TREE`."""
@@ -51,7 +56,8 @@ def merkle_tree(text: Column | str) -> Column:
 
     A paragraph is a line with its line break. A section ends at a blank line, and also after about one paragraph
     in eight, chosen by its content: long texts get sections without markup, and an insertion moves no other border.
-    A sentence runs through the next full stop, question or exclamation mark and the white space after it.
+    A sentence runs through the next full stop, question or exclamation mark and the white space after it. Its
+    64-bit checksum serves only to narrow an edit down; a paragraph's digest is taken from the text itself.
     """
 
     def grow(portion: pa.Array) -> Columns:
@@ -75,11 +81,8 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     """
     result = StructType.fromDDL(f"likeness double, removed {SPANS}, added {SPANS}")
 
-    def trees(column: pa.Array) -> Iterator[Tree]:
-        return (Tree(**tree.as_py()) if tree.is_valid else _tree("") for tree in column)
-
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        return pa.array(map(_difference, trees(olds), trees(news)), to_arrow_type(result))
+        return pa.array(map(_difference, _trees(olds), _trees(news)), to_arrow_type(result))
 
     ship_package(SparkSession.active())
     return F.arrow_udf(compare, result)(old, new)
@@ -98,62 +101,83 @@ def _digest(content: bytes, level: bytes) -> bytes:
 
 def _tree(text: str) -> Tree:
     *lines, rest = text.split("\n")
-    paragraphs = [SENTENCE.findall(line) for line in [f"{line}\n" for line in lines] + [rest] * bool(rest)]
-    leaves = [b"".join([_digest(sentence.encode(), b"sentence") for sentence in own]) for own in paragraphs]
-    branches = [_digest(own, b"paragraph") for own in leaves]
+    paragraphs = [f"{line}\n" for line in lines] + [rest] * bool(rest)
+    leaves = [_digest(paragraph.encode(), b"paragraph") for paragraph in paragraphs]
     borders = [
         number
-        for number, (sentences, branch) in enumerate(zip(paragraphs, branches), 1)
-        if branch[0] % MEAN_SECTION_PARAGRAPHS == 0 or sentences[0].isspace() or number == len(branches)
+        for number, (paragraph, leaf) in enumerate(zip(paragraphs, leaves), 1)
+        if leaf[0] % MEAN_SECTION_PARAGRAPHS == 0 or paragraph.isspace() or number == len(leaves)
     ]
     ranges = list(pairwise([0, *borders]))
-    sections = b"".join(_digest(b"".join(branches[first:end]), b"section") for first, end in ranges)
+    sections = b"".join(_digest(b"".join(leaves[first:end]), b"section") for first, end in ranges)
+    by_paragraph = list(map(SENTENCE.findall, paragraphs))
+    sentences = list(chain.from_iterable(by_paragraph))
     return Tree(
         root=_digest(sections, b"root").hex(),
         sections=sections,
         section_sizes=[end - first for first, end in ranges],
-        paragraphs=b"".join(branches),
-        paragraph_sizes=list(map(len, paragraphs)),
-        sentences=b"".join(leaves),
-        sentence_sizes=[len(sentence) for own in paragraphs for sentence in own],
+        paragraphs=b"".join(leaves),
+        paragraph_sizes=list(map(len, by_paragraph)),
+        sentences=b"".join(map(xxh3_64_digest, map(str.encode, sentences))),
+        sentence_sizes=list(map(len, sentences)),
     )
 
 
+def _trees(column: pa.StructArray) -> Iterator[Tree]:
+    """Converted a field at a time, which is far cheaper than a struct at a time."""
+    for root, *levels in zip(*(pc.struct_field(column, name).to_numpy(zero_copy_only=False) for name in Tree._fields)):
+        plain = (own.tolist() if isinstance(own, np.ndarray) else own for own in levels)
+        yield Tree(root, *plain) if root else _tree("")
+
+
 def _difference(old: Tree, new: Tree) -> tuple[float, list, list]:
     if old.root == new.root:
         return 1.0, [], []
     trees = old, new
-    changed = _unmatched(*(_nodes(tree.sections, range(len(tree.section_sizes))) for tree in trees))
-    changed = _unmatched(*(_children(own, tree.section_sizes, tree.paragraphs) for tree, own in zip(trees, changed)))
-    changed = _unmatched(*(_children(own, tree.paragraph_sizes, tree.sentences) for tree, own in zip(trees, changed)))
-    removed, added = map(_spans, trees, changed)
+    sections = _unmatched(*(_nodes(tree.sections, range(len(tree.section_sizes))) for tree in trees))
+    paragraphs = _unmatched(*map(_paragraphs_of, trees, sections))
+    sentences = _unmatched(*map(_sentences_of, trees, paragraphs))
+    removed, added = map(_spans, trees, sentences)
     total = sum(old.sentence_sizes) + sum(new.sentence_sizes)
     return (total - sum(end - start for start, end in removed + added)) / (total + 2), removed, added
 
 
-def _nodes(digests: bytes, numbers: Iterable[int]) -> dict[int, bytes]:
+def _nodes(digests: bytes, numbers: Iterable[int]) -> Nodes:
     return {number: digests[number * DIGEST_BYTES : (number + 1) * DIGEST_BYTES] for number in numbers}
 
 
-def _children(parents: list[int], sizes: list[int], digests: bytes) -> dict[int, bytes]:
+def _children(parents: list[int], sizes: list[int]) -> Iterator[int]:
     firsts = [0, *accumulate(sizes)]
-    return _nodes(digests, (number for no in parents for number in range(firsts[no], firsts[no + 1])))
+    return chain.from_iterable(range(firsts[first], firsts[end]) for first, end in _runs(parents))
+
 
+def _paragraphs_of(tree: Tree, sections: list[int]) -> Nodes:
+    return _nodes(tree.paragraphs, _children(sections, tree.section_sizes))
 
-def _unmatched(old: dict[int, bytes], new: dict[int, bytes]) -> Iterator[list[int]]:
+
+def _sentences_of(tree: Tree, paragraphs: list[int]) -> Nodes:
+    checksums = memoryview(tree.sentences).cast("Q")
+    return {number: checksums[number] for number in _children(paragraphs, tree.paragraph_sizes)}
+
+
+def _unmatched(old: Nodes, new: Nodes) -> Iterator[list[int]]:
     """For either side in turn, the numbers of the nodes that find no equal partner on the other."""
     for own, other in ((old, new), (new, old)):
         partners, left_over = Counter(other.values()), []
         for number, digest in own.items():
-            partners[digest] -= 1
-            if partners[digest] < 0:
+            if partners.get(digest):
+                partners[digest] -= 1
+            else:
                 left_over.append(number)
         yield left_over
 
 
+def _runs(numbers: list[int]) -> list[tuple[int, int]]:
+    """Ascending numbers as ranges (first, end) of consecutive ones."""
+    starts = [place for place in range(1, len(numbers)) if numbers[place] > numbers[place - 1] + 1]
+    return [(numbers[first], numbers[end - 1] + 1) for first, end in pairwise([0, *starts, len(numbers)]) if end]
+
+
 def _spans(tree: Tree, sentences: list[int]) -> list[tuple[int, int]]:
-    starts, spans = [0, *accumulate(tree.sentence_sizes)], []
-    for number in sentences:
-        goes_on = spans and spans[-1][1] == starts[number]
-        spans.append((spans.pop()[0] if goes_on else starts[number], starts[number + 1]))
-    return spans
+    starts = [0, *accumulate(tree.sentence_sizes)]
+    return [(starts[first], starts[end]) for first, end in _runs(sentences)]
