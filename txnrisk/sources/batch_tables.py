@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from txnrisk.functions.sql import named
 from txnrisk.runtime import materialize, small_frame
 from txnrisk.sources import files
 from txnrisk.sources.buckets import Buckets
@@ -15,6 +17,9 @@ from txnrisk.sources.output import OutputFolder
 
 _PARTS = "_parts.json"
 
+# A bitmap takes 4 KB and covers up to 32,768 rows of one file.
+MAX_BROADCAST_BITMAPS = 16_384
+
 
 def _batch_name(number: int) -> str:
     return f"batch-{number:09d}"
@@ -75,8 +80,11 @@ class UpsertTable:
     max_parts: int = 16
     file_order: Sequence[str] = ()
 
-    def upsert(self, batch_no: int, changes: DataFrame) -> None:
-        """Store the new and changed rows of one batch, replacing an earlier attempt at it."""
+    def upsert(self, batch_no: int, changes: DataFrame, shuffled: bool = False) -> None:
+        """Store the new and changed rows of one batch, replacing an earlier attempt at it.
+
+        Pass `shuffled` for changes that come straight from a shuffle by key, to spare them a second one.
+        """
         (buckets, parts), target = self._layout(batch_no), self.folder / _batch_name(batch_no)
         rows = changes.selectExpr("*", f"{batch_no}L as batch_no")
         crowded = {bucket for bucket, own in enumerate(parts) if len(own) >= self.max_parts}
@@ -86,7 +94,7 @@ class UpsertTable:
                 n_settled = _n_settled(parts[bucket], batch_no)
                 parts[bucket], merged[bucket] = parts[bucket][:n_settled], parts[bucket][n_settled:]
             rows = self._winners(self._read_parts(merged).unionByName(rows))
-        buckets.write(rows, target, self.file_order)
+        buckets.write(rows, target, self.file_order, shuffled)
         written = set(files.list_names(target.spark, target.path))
         for bucket, own in enumerate(parts):
             if f"bucket={bucket}" in written:
@@ -104,6 +112,29 @@ class UpsertTable:
             stored = stored.join(matching, matching.columns, "left_semi").select(*stored.columns)
         return self._winners(stored).drop("batch_no")
 
+    def read_in_place(self) -> DataFrame:
+        """The rows of `read`, for a wide table: only the keys and what `precedence` needs are shuffled.
+
+        The winners' places in their files become bitmaps, which filter a plain scan. A table with too many
+        bitmaps to broadcast is read the ordinary way.
+        """
+        stored = self.versions()
+        if not stored.inputFiles():
+            return self.read()
+        placed = stored.selectExpr(
+            "*",
+            "xxhash64(_metadata.file_path) as _file",
+            "bitmap_bucket_number(_metadata.row_index + 1) as _stretch",
+            "int(bitmap_bit_position(_metadata.row_index + 1)) as _bit",
+        )
+        by_stretch = self._winners(placed).groupBy("_file", "_stretch")
+        bitmaps = materialize(by_stretch.agg(*named(_winners="bitmap_construct_agg(_bit)")))
+        if bitmaps.count() > MAX_BROADCAST_BITMAPS:
+            return self.read()
+        own_byte = "int(conv(hex(substring(_winners, shiftright(_bit, 3) + 1, 1)), 16, 10))"
+        winners = placed.join(F.broadcast(bitmaps), ["_file", "_stretch"]).where(f"getbit({own_byte}, _bit % 8) = 1")
+        return winners.select(*stored.drop("batch_no").columns)
+
     def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows that `read` chooses from, with their `batch_no`: all, or those in the buckets of `near`."""
         buckets, parts = self._layout(before)

@@ -13,6 +13,9 @@ from txnrisk.sources.output import OutputFolder
 BUCKETS_SETTING = "spark.txnrisk.keyBuckets"
 DEFAULT_BUCKETS = 8
 
+# Up to this many buckets, a file per task and bucket costs less than a further shuffle of all rows.
+MAX_FILES_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -35,10 +38,16 @@ class Buckets:
         """The buckets in which the rows' keys lie."""
         return sorted(number for (number,) in rows.select(self.number).distinct().collect())
 
-    def write(self, rows: DataFrame, folder: OutputFolder, file_order: Sequence[str] = ()) -> DataFrame:
-        """Write folders `bucket=N` and return them as read back. A hot bucket is written by several tasks."""
+    def write(
+        self, rows: DataFrame, folder: OutputFolder, file_order: Sequence[str] = (), shuffled: bool = False
+    ) -> DataFrame:
+        """Write folders `bucket=N` and return them as read back. A hot bucket is written by several tasks.
+
+        Rows that were just `shuffled` lie in tasks of a good size already, and with few buckets they stay there.
+        """
         numbered = rows.withColumn("bucket", self.number)
-        arranged = numbered.hint("rebalance", "bucket").sortWithinPartitions("bucket", *file_order)
+        placed = numbered if shuffled and self.count <= MAX_FILES_PER_TASK else numbered.hint("rebalance", "bucket")
+        arranged = placed.sortWithinPartitions("bucket", *file_order)
         writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.parquet(folder.path, mode="overwrite", partitionBy="bucket")
         return folder.spark.read.schema(numbered.schema).parquet(folder.path)

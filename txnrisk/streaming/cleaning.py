@@ -24,7 +24,7 @@ def upsert_clean_transactions(spark: SparkSession, inbox: Inbox, out_dir: str) -
     table = UpsertTable(out / "clean_transactions", schema, ["transactionid"], LABELLED_PRECEDENCE)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        table.upsert(batch_no, best_message_per_transaction(batch, LABELLED_PRECEDENCE))
+        table.upsert(batch_no, best_message_per_transaction(batch, LABELLED_PRECEDENCE), shuffled=True)
 
     inbox.process(messages, out, upsert)
-    return table.read()
+    return table.read_in_place()
