@@ -130,3 +130,9 @@ def test_an_unfinished_batch_is_invisible(spark, out):
     table.append(0, spark.range(2))
     out.write_table("batch-000000001", spark.range(5))
     assert table.read().count() == 2
+
+
+def test_a_large_partition_is_written_as_several_csv_files(spark, out):
+    out.write_csv("delivery", spark.range(200_001, numPartitions=1).toDF("row_id"))
+    read = read_csv_messages(spark, f"{out.path}/delivery")
+    assert len(read.inputFiles()) == 3 and read.distinct().count() == 200_001

@@ -22,6 +22,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A CSV file whose values may span lines can't be split, so this bounds what one task has to read.
+CSV_FILE_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -47,14 +50,14 @@ class OutputFolder:
         """Read a Parquet table that was written earlier."""
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
-    def write_csv(self, name: str, rows: DataFrame) -> None:
-        """Write rows of any number as a folder of CSV files, each with a header."""
-        rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{self.path}/{name}")
+    def write_csv(self, name: str, rows: DataFrame, file_rows: int = CSV_FILE_ROWS) -> None:
+        """Write rows of any number as CSV files, each with a header and at most `file_rows` rows; 0 is no limit."""
+        rows.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=file_rows).csv(f"{self.path}/{name}")
 
     def write_report(self, name: str, rows: DataFrame, *order: str) -> DataFrame:
         """Write a summary whose length doesn't depend on the data as one ordered CSV file, and return it."""
         report = materialize(rows)
-        self.write_csv(name, report.coalesce(1).sortWithinPartitions(*order))
+        self.write_csv(name, report.coalesce(1).sortWithinPartitions(*order), file_rows=0)
         return report
 
     def write_text(self, name: str, text: str) -> None:
