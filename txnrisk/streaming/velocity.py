@@ -34,8 +34,11 @@ def _payments_to_recount(arrived: DataFrame, versions: DataFrame, last_times: Da
     """
     starts = materialize(arrived.groupBy(CARD).agg(*named(first_arrival=f"min({AUTH_MICROS})")))
     n_cards, oldest = starts.selectExpr("count(*)", "coalesce(min(first_arrival), 0)").first()
-    recent = versions.where(f"auth_day >= {(oldest - _REACH_MICROS) // DAY_MICROS}")
-    bare_times = recent.selectExpr(CARD, f"{_PREVIOUS_TIME} as authtimestamp").unionByName(last_times)
+    first_day = (oldest - _REACH_MICROS) // DAY_MICROS
+    recent = versions.where(f"auth_day >= {first_day}")
+    known_times = recent.selectExpr(CARD, f"{_PREVIOUS_TIME} as authtimestamp").unionByName(last_times)
+    # A time from the first day on belongs to a recent payment, which speaks for itself.
+    bare_times = known_times.where(f"{AUTH_MICROS} < {first_day * DAY_MICROS}")
     in_reach = f"{AUTH_MICROS} >= first_arrival - {_REACH_MICROS}"
     payment = named(payment=f"if({in_reach}, struct(transactionid, authtimestamp), null)")
     return materialize(
@@ -73,10 +76,11 @@ def track_card_velocity(spark: SparkSession, inbox: Inbox, out_dir: str) -> Data
 
         def recount() -> None:
             versions, last_times = (own.versions(before=batch_no, near=arrived) for own in (table, latest))
-            table.upsert(batch_no, _new_and_corrected(arrived, versions, last_times.drop("batch_no")))
+            table.upsert(batch_no, _new_and_corrected(arrived, versions, last_times.drop("batch_no")), shuffled=True)
 
         def note_last_times() -> None:
-            latest.upsert(batch_no, arrived.groupBy(CARD).agg(*named(authtimestamp="max(authtimestamp)")))
+            last_times = arrived.groupBy(CARD).agg(*named(authtimestamp="max(authtimestamp)"))
+            latest.upsert(batch_no, last_times, shuffled=True)
 
         concurrently(spark, {"velocity": recount, "last_times": note_last_times})
 
