@@ -7,33 +7,70 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from txnrisk.functions.measures import Total
-from txnrisk.functions.sql import literal, named
+from txnrisk.functions.sql import array_of, literal, named, with_columns
+from txnrisk.functions.vectors import vector_of
 from txnrisk.operators.running import running
-from txnrisk.runtime import materialize, small_frame, union_all
+from txnrisk.runtime import broadcast_if_small, materialize, small_frame, union_all
 from txnrisk.schema import NUMERIC_FEATURES
 
 # Both sides compute a feature in their own way, so values are compared only to this many decimals.
 DECIMALS = 6
 
+# Numbers are first compared in ranges that are about a thousandth of their size wide.
+_RANGE = "signum(number) * rint(log1p(abs(number)) * 1024)"
 
-def _value_counts(sides: Sequence[DataFrame], features: Sequence[str]) -> DataFrame:
-    """Per feature and `number` or `level`, the rows `n<side>` and their `sum<side>`. No feature is left out."""
-    cells = ", ".join(
-        f"'{name}', {name}, string(null)" if name in NUMERIC_FEATURES else f"'{name}', double(null), {name}"
-        for name in features
-    )
+
+def _rounded(value: str) -> str:
+    """The result of `round`, whose slow decimal arithmetic is needed only for near ties and huge values."""
+    scaled = f"({value} * 1e{DECIMALS})"
+    is_clear = f"abs({scaled}) < 1e12 and abs({scaled} - rint({scaled})) < 0.499D"
+    return f"if({is_clear}, rint({scaled}) / 1e{DECIMALS}, round({value}, {DECIMALS}))"
+
+
+def _value_counts(sides: Sequence[DataFrame], numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """Per feature's `place` and `number` or `level`, the rows `n<side>` and their `sum<side>`. None is left out."""
+    levels = f"cast(array({', '.join(categories)}) as array<string>)"
     stacked = [
-        rows.selectExpr(f"{no} as side", f"stack({len(features)}, {cells}) as (feature, value, level)")
+        rows.select(vector_of(numbers).alias("numbers"), *named(levels=levels))
+        .selectExpr("levels", f"posexplode(concat(numbers, array_repeat(double(null), {len(categories)})))")
+        .selectExpr(f"{no} as side", "pos as place", "col as value", f"get(levels, pos - {len(numbers)}) as level")
         for no, rows in enumerate(sides)
     ]
-    blanks = [(None, name, None, None) for name in features]
-    stacked.append(small_frame(sides[0].sparkSession, blanks, "side int, feature string, value double, level string"))
+    blanks = [(None, place, None, None) for place in range(len(numbers) + len(categories))]
+    stacked.append(small_frame(sides[0].sparkSession, blanks, "side int, place int, value double, level string"))
     counts = {f"n{no}": f"count_if(side = {no})" for no in range(len(sides))}
     sums = {f"sum{no}": f"sum(if(side = {no}, value, null))" for no in range(len(sides))}
-    by_value = union_all(stacked).groupBy("feature", "level", *named(number=f"round(value, {DECIMALS})"))
+    by_value = union_all(stacked).groupBy("place", "level", *named(number=_rounded("value")))
     return materialize(by_value.agg(*named(**counts, **sums)))
 
 
+def _merge_settled_ranges(counts: DataFrame, sides: range) -> DataFrame:
+    """`_value_counts` with a single row for each range of numbers that can't hold the largest gap.
+
+    Inside a range, each side's cumulative share lies between its values at the two ends. Where that leaves no room
+    for a gap above the largest one at any range's end, the single numbers can't change the distance.
+    """
+    counts = counts.selectExpr("*", f"{_RANGE} as range")
+    totals = named(**{f"{name}{no}": f"sum({name}{no})" for name in ("n", "sum") for no in sides})
+    ranges = counts.where("number is not null").groupBy("place", "range").agg(*totals)
+    shares, by_feature = {}, "over (partition by place)"
+    for no in sides:
+        up_to, n_values = f"sum(n{no}) over (partition by place order by range)", f"sum(n{no}) {by_feature}"
+        shares[f"start{no}"] = f"try_divide({up_to} - n{no}, {n_values})"
+        shares[f"end{no}"] = f"try_divide({up_to}, {n_values})"
+    has_room = [
+        f"greatest(end0 - start{no}, end{no} - start0) > max(abs(end0 - end{no})) {by_feature}" for no in sides[1:]
+    ]
+    judged = with_columns(ranges, shares).selectExpr("place", "range", f"{' or '.join(has_room)} as is_open")
+    open_ranges = materialize(judged.where("is_open"))
+    return (
+        counts.join(broadcast_if_small(open_ranges, open_ranges.count()), ["place", "range"], "left")
+        .groupBy("place", "level", "range", *named(own_number="if(is_open, number, null)"))
+        .agg(*named(number="max(number)"), *totals)
+        .drop("range", "own_number")
+    )
+
+
 def feature_skew(training: DataFrame, served: Mapping[str, DataFrame], features: Sequence[str]) -> DataFrame:
     """Per feature and served split: both sides' rows, null share and mean, and the exact `distance` between them.
 
@@ -42,9 +79,11 @@ def feature_skew(training: DataFrame, served: Mapping[str, DataFrame], features:
     """
     sides = range(1 + len(served))
     filled = [f"if(number is null and level is null, 0L, n{no})" for no in sides]
+    numbers = [name for name in features if name in NUMERIC_FEATURES]
+    categories = [name for name in features if name not in NUMERIC_FEATURES]
     scanned = running(
-        _value_counts([training, *served.values()], features),
-        ["feature"],
+        _merge_settled_ranges(_value_counts([training, *served.values()], numbers, categories), sides),
+        ["place"],
         ["number", "level"],
         through={f"up_to{no}": Total(filled[no]) for no in sides},
         overall={f"n_values{no}": Total(filled[no]) for no in sides},
@@ -67,5 +106,5 @@ def feature_skew(training: DataFrame, served: Mapping[str, DataFrame], features:
         return f"struct({', '.join(f'{sql} as {name}' for name, sql in figures.items())})"
 
     comparisons = ", ".join(comparison(no, split_name) for no, split_name in enumerate(served, start=1))
-    by_feature = scanned.groupBy("feature").agg(*named(comparisons=f"array({comparisons})"))
-    return by_feature.selectExpr("feature", "inline(comparisons)")
+    by_feature = scanned.groupBy("place").agg(*named(comparisons=f"array({comparisons})"))
+    return by_feature.selectExpr(f"{array_of([*numbers, *categories])}[place] as feature", "inline(comparisons)")
