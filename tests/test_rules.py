@@ -193,3 +193,9 @@ def test_twelve_thousand_rules_are_applied_and_thinned_out(spark):
     found = hits.Hits.of(cases, many)
     assert len(found.ranking) == 12_000 and {row.n_flagged for row in found.ranking} == {1}
     assert hits.shortlist(found) == sorted(range(3_000), key=lambda no: no % 7 != 0)
+
+
+def test_a_backtest_cleans_only_the_columns_that_features_read(spark, awkward_data, out):
+    found = rules.rule_backtest_raw(spark, awkward_data, out.path)
+    assert found.count() == 2 * len(stored(awkward_data, "candidate_rules"))
+    assert not {"city", "customer_ref"} & set(spark.read.parquet(f"{out.path}/tables/clean_train").columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.features.history import split_history
+from txnrisk.features.inputs import feature_messages
 from txnrisk.features.tables import scoring_features, training_features
 from txnrisk.models.comparison import best_model
 from txnrisk.operators import metrics
@@ -16,7 +17,7 @@ from txnrisk.rules.mining import MiningOptions
 from txnrisk.rules.paths import with_paths
 from txnrisk.rules.review import RuleReview, agreement_with_models
 from txnrisk.runtime import collect_bounded, concurrently, materialize, small_frame
-from txnrisk.schema import NUMERIC_FEATURES
+from txnrisk.schema import CATEGORY_FEATURES, NUMERIC_FEATURES
 from txnrisk.sources import tables
 from txnrisk.sources.output import OutputFolder
 
@@ -139,12 +140,17 @@ def rule_greedy_cover(spark: SparkSession, data_dir: str, out_dir: str | None =
 def rule_backtest_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the candidate rules on the training and validation shares of the raw gateway messages."""
     out = OutputFolder.for_job(spark, out_dir, "rule_backtest_raw")
-    history = split_history(tables.training_messages(spark, data_dir), out)
+    history = split_history(feature_messages(tables.training_messages(spark, data_dir)), out)
+
+    def stored_numbers(rows: DataFrame) -> DataFrame:
+        """Rules read no categories, so these needn't travel through the features' shuffles."""
+        return materialize(rows.drop(*CATEGORY_FEATURES))
+
     features = concurrently(
         spark,
         {
-            "train": lambda: materialize(training_features(history.train, history.lookups, keep=["label"])),
-            "val": lambda: materialize(scoring_features(history.val, history.lookups, keep=["label"])),
+            "train": lambda: stored_numbers(training_features(history.train, history.lookups, keep=["label"])),
+            "val": lambda: stored_numbers(scoring_features(history.val, history.lookups, keep=["label"])),
         },
     )
     cases = features["train"].selectExpr("*", "0 as share").union(features["val"].selectExpr("*", "1 as share"))
