@@ -1,5 +1,7 @@
 """Comparing, cross-validating and tuning models."""
 
+import threading
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,9 @@ from tests import brute_force
 from tests.builders import QUICK_LEARNERS
 from tests.support import csv_rows, labelled_cases, records, stored, values
 from txnrisk.models import tuning, validation
+from txnrisk.models.examples import Examples
 from txnrisk.models.learners import Boosted
+from txnrisk.models.logistic import LinearModel
 from txnrisk.models.saved import FraudModel
 from txnrisk.models.selection import Design, fit_weighted, val_avg_precisions
 from txnrisk.models.stacking import stack_members
@@ -103,6 +107,20 @@ def test_time_folds_refit_everything(spark, awkward_data):
     assert values(best_rows, "mean_avg_precision") == [max(values(rows, "mean_avg_precision"))] * 3
 
 
+def test_no_fit_of_the_time_folds_waits_for_another(spark):
+    rows = spark.range(20).selectExpr("id as case_id", "int(id % 2) as is_fraud", "array(double(id % 2)) as features")
+    examples, all_begun = Examples.of(rows), threading.Barrier(12, timeout=60)
+
+    class Waiting:
+        def fit(self, examples):
+            all_begun.wait()
+            return LinearModel([1.0], 0.0)
+
+    designs = dict.fromkeys((1, 2, 3), Design(None, examples, examples))
+    ranking = validation.rank_over_time_folds(designs, dict.fromkeys(QUICK_LEARNERS, Waiting()))
+    assert values(records(ranking.table), "avg_precision") == [1] * 12
+
+
 def test_out_of_fold_scores_come_from_the_other_folds_alone(spark, awkward_data, out):
     rows = records(training.stratified_cv_scores(spark, awkward_data, out.path))
     cases = {case["case_id"]: case for case in stored(awkward_data, "feature_rows") if case["is_fraud"] is not None}
