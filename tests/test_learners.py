@@ -1,5 +1,6 @@
 """The three kinds of classifier, and how they are saved."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -151,6 +152,25 @@ def test_early_stopping_keeps_the_rounds_up_to_the_best(design, settings, monkey
     assert stopped.nodes.tolist() == unstopped.nodes[: len(stopped.nodes)].tolist()
 
 
+def test_trees_grow_on_while_earlier_ones_are_judged(design, monkeypatch):
+    run_pass, has_grown_on = boosting._Booster._run_pass, threading.Event()
+
+    def watched_pass(booster):
+        run_pass(booster)
+        if len(booster._trees) > 5:
+            has_grown_on.set()
+
+    def best_at_two(margins):
+        assert has_grown_on.wait(60)
+        return {n_rounds: -abs(n_rounds - 2) for n_rounds in range(1, 6)}
+
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECK", 5)
+    monkeypatch.setattr(boosting._Booster, "_run_pass", watched_pass)
+    settings = replace(DEPTHWISE, stopping=EarlyStopping(best_at_two, patience=3))
+    stopped = Boosted(settings).fit(design.train, validation=design.val.rows)
+    assert stopped.nodes.tolist() == Boosted(replace(settings, n_rounds=2)).fit(design.train).nodes.tolist()
+
+
 def test_stopping_too_soon_or_without_evidence_falls_back(design):
     def ever_worse(margins):
         return {n_rounds: -n_rounds for n_rounds in range(1, 31)}
