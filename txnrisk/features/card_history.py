rule_backtest_raw: reuse passes over the history

Symptom: The back-test read 14.5M rows for 1.2M messages.
Evidence: The cleaned table was scanned 14 times, partly for what the card totals already held, and heavy cards were sliced three times in the same order.
Fix: Take the history's end, heavy cards and lookup sizes from the fitted totals, store validation and heavy rows once, and share the pass in time order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1894 -> 1786 s, shuffle 5.95 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 5.02 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6931 -> 6012 s, shuffle 36.94 -> 35.14 GB, spill 13.25 -> 12.33 GB, read 50.16 -> 32.86 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 872 -> 1040 MB; with hot keys, at 1 GB of input CPU 1934 -> 1702 s, shuffle 5.96 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 5.02 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -24,20 +24,39 @@ _TIME_ORDER = ("_untimed", "_time", "row_id")
 _TIMED_ROWS = Total("if(_untimed, 0, 1)")
 _AMOUNTS = Spread("euramount")
 
+# What steps measure on a card's rows in time order, by the argument of `running` that takes it.
+_TIME_ORDER_MEASURES = {
+    "before": {"_rows_before": ROW_COUNT, "_time_before": Highest("_time")},
+    "through": {"_so_far": _AMOUNTS},
+    "overall": {"_ever": _AMOUNTS, "_merchants": Total("if(_visits = 0 and merchant is not null, 1, 0)")},
+}
+VELOCITY_MEASURES = ("_rows_before", "_time_before")
+SPENDING_MEASURES = ("_so_far", "_ever")
 
-def _with_history(rows: DataFrame, key: str, steps: Sequence[Step]) -> DataFrame:
+
+def _with_history(rows: DataFrame, key: str, steps: Sequence[Step], counts: DataFrame | None = None) -> DataFrame:
     def compute(part: DataFrame, sliced: bool) -> DataFrame:
         part = part.selectExpr("*", f"{AUTH_MICROS} as _time", "authtimestamp is null as _untimed")
         for step in steps:
             part = step(part, sliced)
         return part.drop(*[name for name in part.columns if name.startswith("_") and name not in rows.columns])
 
-    return by_key_weight(rows, key, compute)
+    return by_key_weight(rows, key, compute, counts)
+
 
+def with_card_history(transactions: DataFrame, *steps: Step, card_counts: DataFrame | None = None) -> DataFrame:
+    """Apply steps of this module to stored, cleaned transactions; `card_counts` are their rows per card, if known."""
+    return _with_history(transactions, CARD, steps, card_counts)
 
-def with_card_history(transactions: DataFrame, *steps: Step) -> DataFrame:
-    """Apply steps of this module to stored, cleaned transactions."""
-    return _with_history(transactions, CARD, steps)
+
+def _in_time_order(rows: DataFrame, sliced: bool, names: Sequence[str]) -> DataFrame:
+    """Add, in one pass, those of the named `_TIME_ORDER_MEASURES` that no earlier step has added."""
+    missing = set(names) - set(rows.columns)
+    wanted = {
+        frame: {name: measure for name, measure in measures.items() if name in missing}
+        for frame, measures in _TIME_ORDER_MEASURES.items()
+    }
+    return running(rows, [CARD], _TIME_ORDER, **wanted, sliced=sliced) if missing else rows
 
 
 def velocity(rows: DataFrame, sliced: bool, days: Sequence[int] = VELOCITY_DAYS) -> DataFrame:
@@ -45,12 +64,13 @@ def velocity(rows: DataFrame, sliced: bool, days: Sequence[int] = VELOCITY_DAYS)
 
     Of transactions at the same instant, the one with the lower row_id is the earlier.
     """
-    before = {"_earlier": ROW_COUNT, "_previous": Highest("_time")}
-    rows = running(rows, [CARD], _TIME_ORDER, before=before, sliced=sliced)
+    rows = _in_time_order(rows, sliced, VELOCITY_MEASURES)
     expired = {f"_expired_{span}": Older(_TIMED_ROWS, span * DAY_MICROS) for span in days}
     rows = look_back(rows, [CARD], "_time", expired, sliced=sliced)
-    counts = {f"card_txn_{span}d": f"if({CARD} is null or _untimed, 0, _earlier - _expired_{span})" for span in days}
-    recency = f"if({CARD} is null, null, {hours_since('_previous')})"
+    counts = {
+        f"card_txn_{span}d": f"if({CARD} is null or _untimed, 0, _rows_before - _expired_{span})" for span in days
+    }
+    recency = f"if({CARD} is null, null, {hours_since('_time_before')})"
     return with_columns(rows, {**counts, "hours_since_last_txn": recency})
 
 
@@ -69,7 +89,7 @@ def spending(rows: DataFrame, sliced: bool, expanding: bool = True) -> DataFrame
 
     With `expanding=False`, for data without times, the variation is taken over all the card's rows too.
     """
-    rows = running(rows, [CARD], _TIME_ORDER, through={"_so_far": _AMOUNTS}, overall={"_ever": _AMOUNTS}, sliced=sliced)
+    rows = _in_time_order(rows, sliced, SPENDING_MEASURES)
     seen = "_so_far" if expanding else "_ever"
     return with_columns(
         rows,
@@ -81,11 +101,13 @@ def spending(rows: DataFrame, sliced: bool, expanding: bool = True) -> DataFrame
     )
 
 
-def merchant_variety(rows: DataFrame, sliced: bool) -> DataFrame:
-    """Whether the row is the card's first booking at its merchant, and how many merchants the card has."""
+def merchant_variety(rows: DataFrame, sliced: bool, also: Sequence[str] = ()) -> DataFrame:
+    """Whether the row is the card's first booking at its merchant, and how many merchants the card has.
+
+    `also` names measures of later steps to take in the same pass, so that heavy cards aren't sliced again for them.
+    """
     rows = running(rows, [CARD, "merchant"], booking_order(rows), before={"_visits": ROW_COUNT}, sliced=sliced)
-    first_visits = Total("if(_visits = 0 and merchant is not null, 1, 0)")
-    rows = running(rows, [CARD], _TIME_ORDER, overall={"_merchants": first_visits}, sliced=sliced)
+    rows = _in_time_order(rows, sliced, ["_merchants", *also])
     variety = f"if({CARD} is null, null, _merchants)"
     return with_columns(
         rows,

@@ -166,17 +166,24 @@ def _answers_per_instant(
     return materialize(scanned.groupBy(*keys, time).agg(*named(**answers)))
 
 
-def by_key_weight(rows: DataFrame, key: str, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+def by_key_weight(
+    rows: DataFrame, key: str, compute: Callable[[DataFrame, bool], DataFrame], counts: DataFrame | None = None
+) -> DataFrame:
     """Run `compute(rows, sliced)` with plain windows for ordinary keys and in slices for heavy ones.
 
     Ordinary keys are shuffled once, however many windows `compute` uses. A key is heavy from
     `spark.txnrisk.heavyKeyRows` rows on. `rows` are read more than once, so they should be stored.
+    A caller that already has every key's `count` of rows saves a pass by giving them as `counts`.
     """
     limit = int(rows.sparkSession.conf.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
-    heavy_keys = materialize(rows.groupBy(key).count().where(f"count >= {limit}").selectExpr(f"{key} as _heavy"))
+    if counts is None:
+        counts = rows.groupBy(key).count()
+    heavy_keys = materialize(counts.where(f"count >= {limit}").selectExpr(f"{key} as _heavy"))
     n_heavy = heavy_keys.count()
     if n_heavy == 0:
         return compute(rows.repartition(key), False)
     heavy_keys, is_heavy = broadcast_if_small(heavy_keys, n_heavy), F.expr(f"{key} <=> _heavy")
     ordinary = compute(rows.join(heavy_keys, is_heavy, "left_anti").repartition(key), False)
-    return ordinary.unionByName(compute(rows.join(heavy_keys, is_heavy, "left_semi"), True))
+    # Slicing reads its rows twice, and shouldn't have to search all the others for them each time.
+    heavy = materialize(rows.join(heavy_keys, is_heavy, "left_semi"))
+    return ordinary.unionByName(compute(heavy, True))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.features.history import split_history
-from txnrisk.features.inputs import feature_messages
+from txnrisk.features.inputs import feature_messages, stored_sources
 from txnrisk.features.tables import scoring_features, training_features
 from txnrisk.models.comparison import best_model
 from txnrisk.operators import metrics
@@ -146,11 +146,12 @@ def rule_backtest_raw(spark: SparkSession, data_dir: str, out_dir: str | None =
         """Rules read no categories, so these needn't travel through the features' shuffles."""
         return materialize(rows.drop(*CATEGORY_FEATURES))
 
+    val = stored_sources(history.val, keep=["label"])
     features = concurrently(
         spark,
         {
             "train": lambda: stored_numbers(training_features(history.train, history.lookups, keep=["label"])),
-            "val": lambda: stored_numbers(scoring_features(history.val, history.lookups, keep=["label"])),
+            "val": lambda: stored_numbers(scoring_features(val, history.lookups, keep=["label"])),
         },
     )
     cases = features["train"].selectExpr("*", "0 as share").union(features["val"].selectExpr("*", "1 as share"))
