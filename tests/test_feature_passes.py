@@ -11,9 +11,11 @@ from tests.support import assert_matches_sql, assert_same_rows, column
 from tests.test_features import cleaned, payment
 from txnrisk.features import card_history, cards
 from txnrisk.features.lookups import fit_lookups, load_lookups
-from txnrisk.features.tables import training_features
+from txnrisk.features.skew import feature_skew
+from txnrisk.features.tables import scoring_features, scoring_features_by_split, training_features
 from txnrisk.operators.running import HEAVY_KEY_SETTING, running
-from txnrisk.plans import rules, rules_sql
+from txnrisk.plans import features, rules, rules_sql
+from txnrisk.runtime import materialize
 from txnrisk.sources.output import OutputFolder
 
 
@@ -69,3 +71,33 @@ def test_a_reloaded_store_gives_the_same_training_features(spark, out, configure
     fitted = fit_lookups(rows, out)
     assert dict(fitted.card_counts.collect()) == {None: 3, "a": 3, "b": 1}
     assert_same_rows(training_features(rows, fitted), training_features(rows, load_lookups(out)))
+
+
+def test_the_skew_report_serves_both_splits_in_one_pass(spark, awkward_data, passes):
+    assert features.training_serving_skew(spark, awkward_data).count() == 2 * 47
+    # Once to find heavy cards and once to count velocity.
+    assert passes("recent_card_times") <= 2
+    assert passes("card_merchant_pairs") == 1 and passes("clean_train") <= 9
+
+
+@pytest.mark.parametrize("heavy_rows", [4, 1_000])
+def test_splits_served_together_get_what_each_gets_alone(spark, out, configure, heavy_rows):
+    configure(HEAVY_KEY_SETTING, heavy_rows)
+    known = cleaned(spark, payment("a", 10, "m", days=5), payment(None, 30, None, days=6))
+    lookups = fit_lookups(known, out)
+    # The splits share row ids, cards and times.
+    val = cleaned(spark, payment("a", 20, "m", days=7), payment(None, None, None, days=7), payment("z", 5, "x"))
+    splits = {"val": val, "test": val.union(val), "none": val.limit(0)}
+    together = materialize(scoring_features_by_split(splits, lookups))
+    alone = {name: materialize(scoring_features(rows, lookups)) for name, rows in splits.items()}
+    for name, expected in alone.items():
+        assert_same_rows(together.where(together.split_name == name).drop("split_name"), expected)
+    compared = ["euramount", "channel"]
+    assert_same_rows(feature_skew(known, together, compared, list(splits)), feature_skew(known, alone, compared))
+
+
+def test_every_split_must_yield_the_training_features(spark, out):
+    full = cleaned(spark, payment("a", 10, days=1))
+    splits = {"val": full.drop("channel"), "test": full.drop("cardtype")}
+    with pytest.raises(ValueError, match=r"only in training \['cardtype'\], only in scoring \['channel'\]"):
+        scoring_features_by_split(splits, fit_lookups(splits["val"], out))

training_serving_skew: serve both splits in one pass

Symptom: The skew report read 15.3M rows for 1.44M messages.
Evidence: Validation and holdout rows each searched for heavy cards, sorted the stored card times and joined every lookup on their own; the cleaned table was scanned twice for the validation rows.
Fix: Store the validation rows once and take both splits through the lookups together, told apart by split_name.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2551 -> 2022 s, shuffle 10.09 -> 9.62 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 5.26 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 8156 -> 8016 s, shuffle 62.30 -> 59.05 GB, spill 14.05 -> 14.05 GB, read 53.56 -> 34.12 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2229 -> 1789 s, shuffle 10.11 -> 9.62 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 5.26 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -27,19 +27,21 @@ def _rounded(value: str) -> str:
     return f"if({is_clear}, rint({scaled}) / 1e{DECIMALS}, round({value}, {DECIMALS}))"
 
 
-def _value_counts(sides: Sequence[DataFrame], numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
+def _value_counts(
+    tables: Sequence[DataFrame], sides: range, numbers: Sequence[str], categories: Sequence[str]
+) -> DataFrame:
     """Per feature's `place` and `number` or `level`, the rows `n<side>` and their `sum<side>`. None is left out."""
     levels = f"cast(array({', '.join(categories)}) as array<string>)"
     stacked = [
-        rows.select(vector_of(numbers).alias("numbers"), *named(levels=levels))
-        .selectExpr("levels", f"posexplode(concat(numbers, array_repeat(double(null), {len(categories)})))")
-        .selectExpr(f"{no} as side", "pos as place", "col as value", f"get(levels, pos - {len(numbers)}) as level")
-        for no, rows in enumerate(sides)
+        rows.select("side", vector_of(numbers).alias("numbers"), *named(levels=levels))
+        .selectExpr("side", "levels", f"posexplode(concat(numbers, array_repeat(double(null), {len(categories)})))")
+        .selectExpr("side", "pos as place", "col as value", f"get(levels, pos - {len(numbers)}) as level")
+        for rows in tables
     ]
     blanks = [(None, place, None, None) for place in range(len(numbers) + len(categories))]
-    stacked.append(small_frame(sides[0].sparkSession, blanks, "side int, place int, value double, level string"))
-    counts = {f"n{no}": f"count_if(side = {no})" for no in range(len(sides))}
-    sums = {f"sum{no}": f"sum(if(side = {no}, value, null))" for no in range(len(sides))}
+    stacked.append(small_frame(tables[0].sparkSession, blanks, "side int, place int, value double, level string"))
+    counts = {f"n{no}": f"count_if(side = {no})" for no in sides}
+    sums = {f"sum{no}": f"sum(if(side = {no}, value, null))" for no in sides}
     by_value = union_all(stacked).groupBy("place", "level", *named(number=_rounded("value")))
     return materialize(by_value.agg(*named(**counts, **sums)))
 
@@ -71,18 +73,30 @@ def _merge_settled_ranges(counts: DataFrame, sides: range) -> DataFrame:
     )
 
 
-def feature_skew(training: DataFrame, served: Mapping[str, DataFrame], features: Sequence[str]) -> DataFrame:
+def feature_skew(
+    training: DataFrame,
+    served: Mapping[str, DataFrame] | DataFrame,
+    features: Sequence[str],
+    split_names: Sequence[str] = ("val", "test"),
+) -> DataFrame:
     """Per feature and served split: both sides' rows, null share and mean, and the exact `distance` between them.
 
     For numbers that is the largest gap between the cumulative shares (Kolmogorov-Smirnov), and for categories half
     the summed differences in share (total variation). It leaves nulls aside, and is null if a side has no value.
+    `served` is a table per split, or a single table whose `split_name` tells the `split_names` apart.
     """
-    sides = range(1 + len(served))
+    if isinstance(served, Mapping):
+        split_names = list(served)
+        numbered = [rows.select(*features, *named(side=str(no))) for no, rows in enumerate(served.values(), start=1)]
+    else:
+        cases = " ".join(f"when {literal(name)} then {no}" for no, name in enumerate(split_names, start=1))
+        numbered = [served.select(*features, *named(side=f"case split_name {cases} end"))]
+    tables, sides = [training.select(*features, *named(side="0")), *numbered], range(1 + len(split_names))
     filled = [f"if(number is null and level is null, 0L, n{no})" for no in sides]
     numbers = [name for name in features if name in NUMERIC_FEATURES]
     categories = [name for name in features if name not in NUMERIC_FEATURES]
     scanned = running(
-        _merge_settled_ranges(_value_counts([training, *served.values()], numbers, categories), sides),
+        _merge_settled_ranges(_value_counts(tables, sides, numbers, categories), sides),
         ["place"],
         ["number", "level"],
         through={f"up_to{no}": Total(filled[no]) for no in sides},
@@ -105,6 +119,6 @@ def feature_skew(training: DataFrame, served: Mapping[str, DataFrame], features:
         }
         return f"struct({', '.join(f'{sql} as {name}' for name, sql in figures.items())})"
 
-    comparisons = ", ".join(comparison(no, split_name) for no, split_name in enumerate(served, start=1))
+    comparisons = ", ".join(comparison(no, split_name) for no, split_name in enumerate(split_names, start=1))
     by_feature = scanned.groupBy("place").agg(*named(comparisons=f"array({comparisons})"))
     return by_feature.selectExpr(f"{array_of([*numbers, *categories])}[place] as feature", "inline(comparisons)")

@@ -11,7 +11,7 @@ from txnrisk.features.history import fit_on_all_history, split_history
 from txnrisk.features.inputs import stored_sources
 from txnrisk.features.lookups import AMOUNT_CAP_QUANTILE
 from txnrisk.features.skew import feature_skew
-from txnrisk.features.tables import scoring_features, training_features
+from txnrisk.features.tables import scoring_features, scoring_features_by_split, training_features
 from txnrisk.functions import row_features
 from txnrisk.functions.sql import named, with_columns
 from txnrisk.operators.cleaning import clean_holdout, clean_training
@@ -60,7 +60,8 @@ def training_serving_skew(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = OutputFolder.for_job(spark, out_dir, "training_serving_skew")
     history = split_history(tables.training_messages(spark, data_dir), out)
     holdout = stored_sources(clean_holdout(tables.holdout_messages(spark, data_dir)), keep=["row_id"])
-    served = {name: scoring_features(rows, history.lookups) for name, rows in (("val", history.val), ("test", holdout))}
+    val = stored_sources(history.val, keep=["row_id"])
+    served = scoring_features_by_split({"val": val, "test": holdout}, history.lookups)
     return feature_skew(training_features(history.train, history.lookups), served, history.lookups.features)
 
 
