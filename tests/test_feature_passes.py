@@ -14,7 +14,7 @@ from txnrisk.features.lookups import fit_lookups, load_lookups
 from txnrisk.features.skew import feature_skew
 from txnrisk.features.tables import scoring_features, scoring_features_by_split, training_features
 from txnrisk.operators.running import HEAVY_KEY_SETTING, running
-from txnrisk.plans import features, rules, rules_sql
+from txnrisk.plans import features, features_sql, rules, rules_sql
 from txnrisk.runtime import materialize
 from txnrisk.sources.output import OutputFolder
 
@@ -80,6 +80,15 @@ def test_the_skew_report_serves_both_splits_in_one_pass(spark, awkward_data, pas
     assert passes("card_merchant_pairs") == 1 and passes("clean_train") <= 9
 
 
+def test_both_scoring_tables_come_from_one_pass_over_the_lookups(spark, awkward_data, out, passes):
+    found = features.build_scoring_features(spark, awkward_data, out.path)
+    assert_matches_sql(found, features_sql.BUILD_SCORING_FEATURES, awkward_data)
+    assert passes("card_lookup") == passes("card_merchant_pairs") == 1 and passes("clean_train") <= 8
+    for name in ("val", "test"):
+        written = spark.read.parquet(f"{out.path}/tables/{name}_features")
+        assert_same_rows(written, found.where(found.split_name == name).drop("split_name"))
+
+
 @pytest.mark.parametrize("heavy_rows", [4, 1_000])
 def test_splits_served_together_get_what_each_gets_alone(spark, out, configure, heavy_rows):
     configure(HEAVY_KEY_SETTING, heavy_rows)

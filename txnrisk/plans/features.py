build_scoring_features: join the lookups once for both tables

Symptom: Writing the two scoring tables read 11.7M rows for 1.44M messages.
Evidence: Each table scanned and shuffled the stored card times, cards and card-merchant pairs on its own, and the cleaned table was scanned twice for the validation rows.
Fix: Take both splits through the lookups together, store the result once and write each table from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2040 -> 1722 s, shuffle 7.56 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 4.23 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 7579 -> 6939 s, shuffle 46.29 -> 42.82 GB, spill 13.08 -> 14.05 GB, read 41.56 -> 27.22 GB, longest task 51 -> 43 s, peak JVM execution memory of a task 1342 -> 906 MB; with hot keys, at 1 GB of input CPU 2006 -> 1918 s, shuffle 7.57 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 4.23 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.features import card_history, cards, categories
@@ -11,7 +13,7 @@ from txnrisk.features.history import fit_on_all_history, split_history
 from txnrisk.features.inputs import stored_sources
 from txnrisk.features.lookups import AMOUNT_CAP_QUANTILE
 from txnrisk.features.skew import feature_skew
-from txnrisk.features.tables import scoring_features, scoring_features_by_split, training_features
+from txnrisk.features.tables import scoring_features_by_split, training_features
 from txnrisk.functions import row_features
 from txnrisk.functions.sql import named, with_columns
 from txnrisk.operators.cleaning import clean_holdout, clean_training
@@ -38,20 +40,17 @@ def build_scoring_features(spark: SparkSession, data_dir: str, out_dir: str | No
     """Write the 47 features of validation and holdout transactions, from the training share's lookups."""
     out = OutputFolder.for_job(spark, out_dir, "build_scoring_features")
     history = split_history(tables.training_messages(spark, data_dir), out)
+    holdout = clean_holdout(tables.holdout_messages(spark, data_dir)).selectExpr("*", "int(null) as label")
+    splits, keep = {"val": history.val, "test": holdout}, ("row_id", "label")
+    stored = concurrently(spark, {name: partial(stored_sources, rows, keep) for name, rows in splits.items()})
+    features = materialize(scoring_features_by_split(stored, history.lookups, keep))
 
-    def write_features(split_name: str, rows: DataFrame) -> DataFrame:
-        features = scoring_features(rows, history.lookups, keep=("row_id", "label"))
-        written = (out / "tables").write_table(f"{split_name}_features", features)
+    def write_features(split_name: str) -> DataFrame:
+        own = features.where(features.split_name == split_name).drop("split_name")
+        written = (out / "tables").write_table(f"{split_name}_features", own)
         return written.selectExpr(f"'{split_name}' as split_name", "*")
 
-    holdout = clean_holdout(tables.holdout_messages(spark, data_dir)).selectExpr("*", "int(null) as label")
-    written = concurrently(
-        spark,
-        {
-            "val": lambda: write_features("val", history.val),
-            "test": lambda: write_features("test", stored_sources(holdout, keep=("row_id", "label"))),
-        },
-    )
+    written = concurrently(spark, {name: partial(write_features, name) for name in splits})
     return written["val"].unionByName(written["test"])
 
 
